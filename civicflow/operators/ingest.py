@@ -267,3 +267,44 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     return joined.where(F.col("record_id") > F.col("first_record_id")).select(
         "record_id", "first_record_id", "topic"
     )
+
+
+def publish_routed(routed: DataFrame, path: str) -> None:
+    """Writes every routed record to its destination feed in one pass: clean
+    records unchanged to their own topic, rejects to the dead-letter topic,
+    each keyed by its message key. The file transport keeps one folder per
+    destination (``destination=<topic>``); the record id, topic and reasons
+    travel along so the routing can be audited."""
+    wrapped = routed.select(
+        "*",
+        F.col("topic").alias("original_topic"),
+        F.col("value").alias("payload"),
+        F.current_timestamp().alias("failed_at"),
+    )
+    value = F.when(F.col("is_valid"), F.col("value")).otherwise(dlq_message_value(wrapped))
+    frame = wrapped.select(
+        "record_id",
+        "topic",
+        F.col("msg_key").alias("key"),
+        value.alias("value"),
+        "error_reasons",
+        "destination",
+    )
+    frame.write.mode("append").partitionBy("destination").parquet(path)
+
+
+def read_routed(spark, path: str) -> DataFrame:
+    """Reads back the routed feeds written by :func:`publish_routed`."""
+    schema = (
+        "record_id BIGINT, topic STRING, key STRING, value STRING, "
+        "error_reasons ARRAY<STRING>, destination STRING"
+    )
+    return spark.read.schema(schema).parquet(path).withColumnRenamed("key", "msg_key")
+
+
+def dlq_reason_counts(routed: DataFrame, by_day: bool = False) -> DataFrame:
+    """Rejects per original topic and reason (and arrival day)."""
+    keys = [F.col("topic").alias("original_topic"), F.col("error_reasons")[0].alias("reason")]
+    if by_day:
+        keys.append(F.to_date("received_at").alias("day"))
+    return routed.where(~F.col("is_valid")).groupBy(*keys).agg(F.count(F.lit(1)).alias("rejects"))
