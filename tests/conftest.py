@@ -31,13 +31,12 @@ def spark():
         .appName("civicflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.python.unix.domain.socket.enabled", "true")
     )
-    session = builder.getOrCreate()
+    session = builder.config("spark.checkpoint.dir", scratch + "/shared").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/shared")
     yield session
     session.stop()
