@@ -112,7 +112,13 @@ def traffic_gridlock(
 ) -> DataFrame:
     """One gridlock per reading whose streak is ``cycles`` or more (firing
     does not reset the streak, so a run of five fires three times)."""
-    return wait_streak(signals, wait_s).where(F.col("streak") >= cycles).select(
+    return gridlock_fields(wait_streak(signals, wait_s).where(F.col("streak") >= cycles), wait_s)
+
+
+def gridlock_fields(fired: DataFrame, wait_s: float = WAIT_THRESHOLD_S) -> DataFrame:
+    """Incident fields of readings that fired: entity, zone with the
+    detector default, and the description with the streak."""
+    return fired.select(
         "*",
         F.col("junction_id").alias("entity_id"),
         F.coalesce(F.col("zone"), F.lit(SIGNAL_ZONE_DEFAULT)).alias("inc_zone"),
@@ -382,7 +388,8 @@ def bunching_convoys(fixes: DataFrame, max_m: float = BUNCHING_MAX_M) -> DataFra
 # ------------------------------------------------------------ incident feed
 
 
-def _envelope(df: DataFrame, kind: str, payload: Column) -> DataFrame:
+def incident_envelope(df: DataFrame, kind: str, payload: Column) -> DataFrame:
+    """Projects a detector's output to the common incident record."""
     return df.select(
         F.lit(kind).alias("incident_type"),
         "entity_id",
@@ -432,9 +439,9 @@ def detect_incidents(
     """The merged incident feed (UNION ALL of the three detectors) over
     validated feeds. ``source_arrived_at`` is the arrival of the reading that
     raised each incident; ``detected_at`` is wall clock unless ``now`` given."""
-    aqi = _envelope(aqi_emergency(air, validated=True), AQI_EMERGENCY, air_payload())
-    grid = _envelope(traffic_gridlock(signals), TRAFFIC_GRIDLOCK, signal_payload())
-    bunch = _envelope(bus_bunching(fixes), BUS_BUNCHING, bunching_payload())
+    aqi = incident_envelope(aqi_emergency(air, validated=True), AQI_EMERGENCY, air_payload())
+    grid = incident_envelope(traffic_gridlock(signals), TRAFFIC_GRIDLOCK, signal_payload())
+    bunch = incident_envelope(bus_bunching(fixes), BUS_BUNCHING, bunching_payload())
     detected = now if now is not None else F.current_timestamp()
     return aqi.unionByName(grid).unionByName(bunch).withColumn("detected_at", detected)
 

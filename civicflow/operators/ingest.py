@@ -275,6 +275,12 @@ def publish_routed(routed: DataFrame, path: str) -> None:
     each keyed by its message key. The file transport keeps one folder per
     destination (``destination=<topic>``); the record id, topic and reasons
     travel along so the routing can be audited."""
+    routed_frame(routed).write.mode("append").partitionBy("destination").parquet(path)
+
+
+def routed_frame(routed: DataFrame) -> DataFrame:
+    """The message frame of routed records: clean ones carry their value
+    unchanged, rejects the dead-letter envelope; works on streams too."""
     wrapped = routed.select(
         "*",
         F.col("topic").alias("original_topic"),
@@ -282,7 +288,7 @@ def publish_routed(routed: DataFrame, path: str) -> None:
         F.current_timestamp().alias("failed_at"),
     )
     value = F.when(F.col("is_valid"), F.col("value")).otherwise(dlq_message_value(wrapped))
-    frame = wrapped.select(
+    return wrapped.select(
         "record_id",
         "topic",
         F.col("msg_key").alias("key"),
@@ -290,7 +296,6 @@ def publish_routed(routed: DataFrame, path: str) -> None:
         "error_reasons",
         "destination",
     )
-    frame.write.mode("append").partitionBy("destination").parquet(path)
 
 
 def read_routed(spark, path: str) -> DataFrame:

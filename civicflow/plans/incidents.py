@@ -258,7 +258,11 @@ def incident_engine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incidents_from_feed(spark: SparkSession, path: str) -> DataFrame:
     """Reads the incident feed written by the file transport back as rows."""
-    msgs = read_messages(spark, path, "incidents")
+    return incidents_from_messages(read_messages(spark, path, "incidents"))
+
+
+def incidents_from_messages(msgs: DataFrame) -> DataFrame:
+    """Incident rows from incident-feed messages (key, JSON value)."""
     fields = "incident_type STRING, entity_id STRING, zone STRING, description STRING, source_seq BIGINT, detected_at STRING"
     rec = F.from_json("value", fields)
     return msgs.select(

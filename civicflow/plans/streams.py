@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.operators import incidents as I
+from civicflow.operators import ingest as G
+from civicflow.plans.incidents import incidents_from_messages
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
+from civicflow.streaming import detectors as DT
+from civicflow.streaming import feeds as FD
 from civicflow.streaming import summary as SM
 from civicflow.streaming.lateness import lateness_status
-from civicflow.streaming.replay import TableReplay, run_replay
+from civicflow.streaming.replay import TableReplay, await_query, run_replay
+from civicflow.streaming.sinks import latest_by_key, start_append, start_revisions
 
 SUMMARY_SLICES = 4
 RESTART_SLICES = 8
@@ -120,3 +126,157 @@ def summary_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     running totals of the ward windows that batch changed."""
     run = run_ward_summary(spark, base_dir)
     return SM.stored_revisions(spark, f"{run}/summary")
+
+
+# ------------------------------------------------------------- live feeds
+
+FEED_SLICES = 4
+_NOW = {"availableNow": True}
+
+
+def _replay(spark: SparkSession, base_dir: str, table: str, run: str, order_col: str = "arrived_at",
+            slices: int = FEED_SLICES) -> TableReplay:
+    return TableReplay(spark, read_table(spark, base_dir, table), f"{run}/source-{table}", order_col, slices)
+
+
+def scan_topic(spark: SparkSession, base_dir: str, topic: str = "smart_meters") -> DataFrame:
+    """One topic of the inbound record stream, read as a stream from the
+    first stored record and written to a file sink; returns what it wrote."""
+    run = new_run_dir(spark, "scan-topic")
+    src = _replay(spark, base_dir, "feed_messages", run, "received_at")
+    run_replay(src, [lambda: start_append(
+        FD.topic_stream(src.stream(), topic), f"{run}/out", f"{run}/checkpoint", _NOW)])
+    return spark.read.parquet(f"{run}/out").select("record_id", "value", "received_at")
+
+
+def stream_ingest_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuous ingestion: every inbound record validated, keyed and
+    written to its own feed or the dead-letter feed; returns the routing of
+    every record as read back from the feeds."""
+    run = new_run_dir(spark, "stream-route")
+    src = _replay(spark, base_dir, "feed_messages", run, "received_at")
+    run_replay(src, [lambda: start_append(
+        FD.route_stream(src.stream()), f"{run}/feeds", f"{run}/checkpoint", _NOW,
+        partition_by=("destination",))])
+    return G.read_routed(spark, f"{run}/feeds").select(
+        "record_id", "topic", "destination", "msg_key", "error_reasons")
+
+
+def stream_dlq_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running dead-letter counts per original topic and reason, as the
+    latest revision of each count after the whole stream."""
+    run = new_run_dir(spark, "stream-dlq-counts")
+    src = _replay(spark, base_dir, "feed_messages", run, "received_at")
+    run_replay(src, [lambda: start_revisions(
+        FD.dlq_counts_stream(src.stream()), f"{run}/counts", f"{run}/checkpoint", _NOW)])
+    return latest_by_key(spark, f"{run}/counts", ["original_topic", "reason"]).select(
+        "original_topic", "reason", "rejects")
+
+
+def stream_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The position table maintained by the live fix stream: changed
+    positions are upserted per batch, the table is the latest per bus."""
+    run = new_run_dir(spark, "stream-positions")
+    src = _replay(spark, base_dir, "bus_fixes", run)
+    run_replay(src, [lambda: start_revisions(
+        FD.latest_positions_stream(src.stream()), f"{run}/positions", f"{run}/checkpoint", _NOW)])
+    return latest_by_key(spark, f"{run}/positions", ["route_id", "bus_id"]).select(
+        "route_id", "bus_id", "lat", "lon", "seq")
+
+
+SUBSCRIBERS = ("HIGH_PRIORITY", "STANDARD_PRIORITY")
+
+
+def priority_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every traffic-signal reading delivered to both subscriber groups. The
+    high-priority group takes all new records per batch; the standard group
+    reads one file per batch, so it trails, yet neither waits for the other
+    and each resumes from its own checkpoint."""
+    run = new_run_dir(spark, "fan-out")
+    src = _replay(spark, base_dir, "signal_readings", run)
+    pace = {"HIGH_PRIORITY": None, "STANDARD_PRIORITY": 1}
+
+    def start_all():
+        subs = {
+            name: (src.stream(pace[name]), f"{run}/out-{name.lower()}", f"{run}/checkpoint-{name.lower()}", _NOW)
+            for name in SUBSCRIBERS
+        }
+        return FD.fan_out(subs, ("seq", "junction_id", "avg_wait_sec"))
+
+    while src.deliver_next():
+        for q in start_all():
+            await_query(q)
+    parts = [spark.read.parquet(f"{run}/out-{name.lower()}") for name in SUBSCRIBERS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("subscriber", "seq", "junction_id", "avg_wait_sec")
+
+
+# ----------------------------------------------------------- live incidents
+
+
+def stream_aqi_emergency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AQI emergencies from validated readings on the live air stream."""
+    run = new_run_dir(spark, "stream-aqi")
+    src = _replay(spark, base_dir, "air_readings", run)
+    run_replay(src, [lambda: start_append(
+        I.aqi_emergency(src.stream(), validated=True).select(
+            "seq", "entity_id", F.col("inc_zone").alias("zone"), "aqi", "description"),
+        f"{run}/out", f"{run}/checkpoint", _NOW)])
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_gridlock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gridlock incidents from the live signal stream, the junction streaks
+    carried in checkpointed state across batches and restarts."""
+    run = new_run_dir(spark, "stream-gridlock")
+    src = _replay(spark, base_dir, "signal_readings", run)
+    run_replay(src, [lambda: start_append(
+        DT.gridlock_stream(src.stream()).select(
+            "seq", "entity_id", F.col("inc_zone").alias("zone"), "streak", "description"),
+        f"{run}/out", f"{run}/checkpoint", _NOW)])
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_bunching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bunching incidents from the live fix stream, each route's latest bus
+    positions carried in checkpointed state across batches and restarts."""
+    run = new_run_dir(spark, "stream-bunching")
+    src = _replay(spark, base_dir, "bus_fixes", run)
+    run_replay(src, [lambda: start_append(
+        DT.bunching_stream(src.stream()).select(
+            "seq", "route_id", "bus_id", "other_bus_id", "entity_id", "zone", "distance_m", "description"),
+        f"{run}/out", f"{run}/checkpoint", _NOW)])
+    return spark.read.parquet(f"{run}/out")
+
+
+def incident_engine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The incident engine on live feeds: one query per detector, each
+    publishing incidents keyed by entity to the incident feed; returns the
+    merged feed read back."""
+    run = new_run_dir(spark, "stream-incidents")
+    feeds = {
+        "air": (_replay(spark, base_dir, "air_readings", run),
+                lambda s: I.incident_envelope(I.aqi_emergency(s, validated=True), I.AQI_EMERGENCY, I.air_payload())),
+        "signals": (_replay(spark, base_dir, "signal_readings", run),
+                    lambda s: I.incident_envelope(DT.gridlock_stream(s), I.TRAFFIC_GRIDLOCK, I.signal_payload())),
+        "fixes": (_replay(spark, base_dir, "bus_fixes", run),
+                  lambda s: I.incident_envelope(DT.bunching_stream(s), I.BUS_BUNCHING, I.bunching_payload())),
+    }
+    for name, (src, detect) in feeds.items():
+        def start(src=src, detect=detect, name=name):
+            incidents = detect(src.stream()).withColumn("detected_at", F.current_timestamp())
+            frame = I.incident_messages(incidents).select(
+                F.lit("incidents").alias("topic"), F.col("msg_key").alias("key"), "value")
+            return start_append(frame, f"{run}/feed/{name}", f"{run}/checkpoint-{name}", _NOW)
+        run_replay(src, [start])
+    return _read_incident_feed(spark, [f"{run}/feed/{name}" for name in feeds])
+
+
+def _read_incident_feed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    parts = [spark.read.parquet(p) for p in paths]
+    msgs = parts[0]
+    for p in parts[1:]:
+        msgs = msgs.unionByName(p)
+    return incidents_from_messages(msgs)
