@@ -46,8 +46,10 @@ def _norm(v):
         if isinstance(v, float) and math.isnan(v):
             return "NaN"
         return v
-    if isinstance(v, list):
-        return tuple(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     try:
         if pd.isna(v):
             return None
@@ -56,23 +58,25 @@ def _norm(v):
     return v
 
 
-def rows(df: pd.DataFrame, cols):
-    out = []
-    for rec in df[list(cols)].itertuples(index=False):
-        out.append(tuple(_norm(x) for x in rec))
-    return out
+def rows(table, cols):
+    """Rows of an Arrow table (or pandas frame) as tuples of plain values."""
+    if isinstance(table, pd.DataFrame):
+        data = [table[c].tolist() for c in cols]
+    else:
+        data = [table.column(c).to_pylist() for c in cols]
+    return [tuple(_norm(x) for x in r) for r in zip(*data)]
 
 
 def _key(r):
     return tuple((0, "") if x is None else (1, str(x)) for x in r)
 
 
-def assert_same(spark_df, duck_df: pd.DataFrame, cols, key=None, rel=1e-9, abs_=1e-6):
+def assert_same(spark_df, duck_df, cols, key=None, rel=1e-9, abs_=1e-6):
     """Row-for-row equality after sorting on ``key`` (default all columns);
     floats compare with a tolerance, everything else exactly."""
     cols = list(cols)
     idx = [cols.index(k) for k in (key or cols)]
-    got = spark_df.toPandas()
+    got = spark_df.toArrow()
     a = sorted(rows(got, cols), key=lambda r: _key([r[i] for i in idx]))
     b = sorted(rows(duck_df, cols), key=lambda r: _key([r[i] for i in idx]))
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
