@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from civicflow.functions.geo import EARTH_RADIUS_M, haversine_m
 from civicflow.functions.text import id_text, number_text
+from civicflow.operators.components import components
 from civicflow.operators.ingest import LAT_RANGE, LON_RANGE, air_reasons, gps_reasons
 from civicflow.operators.ordered import consecutive_runs, neighbour_in_order
 
@@ -331,50 +330,12 @@ def bunching_pair_summary(fixes: DataFrame, max_m: float = BUNCHING_MAX_M) -> Da
     )
 
 
-CONVOY_SCHEMA = StructType(
-    [
-        StructField("route_id", StringType()),
-        StructField("hour", TimestampType()),
-        StructField("bus_id", StringType()),
-        StructField("convoy_id", StringType()),
-        StructField("size", IntegerType()),
-    ]
-)
-
-
-def _convoys(edges: pd.DataFrame) -> pd.DataFrame:
-    """Connected components of one route-hour's bus graph (union-find)."""
-    parent: dict[str, str] = {}
-
-    def find(x: str) -> str:
-        while parent.setdefault(x, x) != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in zip(edges["a"], edges["b"]):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            lo, hi = (ra, rb) if ra < rb else (rb, ra)
-            parent[hi] = lo
-    members: dict[str, list[str]] = {}
-    for bus in list(parent):
-        members.setdefault(find(bus), []).append(bus)
-    route, hour = edges["route_id"].iloc[0], edges["hour"].iloc[0]
-    rows = [
-        (route, hour, bus, min(group), len(group))
-        for group in members.values()
-        for bus in group
-    ]
-    return pd.DataFrame(rows, columns=[f.name for f in CONVOY_SCHEMA.fields])
-
-
 def bunching_convoys(fixes: DataFrame, max_m: float = BUNCHING_MAX_M) -> DataFrame:
     """Buses chained by bunching incidents within one route and arrival hour.
 
-    Incidents are first reduced to distinct undirected bus pairs per route and
-    hour, so each group handed to the union-find holds at most one edge per
-    pair of the route's buses, whatever the fix volume."""
+    Incidents are reduced to distinct undirected bus pairs per route and hour,
+    then grouped into connected components with joins keyed by (route, hour,
+    bus), so a busy route-hour is spread over many tasks."""
     pairs = bunching_pairs(fixes, max_m)
     edges = pairs.select(
         "route_id",
@@ -382,7 +343,13 @@ def bunching_convoys(fixes: DataFrame, max_m: float = BUNCHING_MAX_M) -> DataFra
         F.least("bus_id", "other_bus_id").alias("a"),
         F.greatest("bus_id", "other_bus_id").alias("b"),
     ).distinct()
-    return edges.groupBy("route_id", "hour").applyInPandas(_convoys, CONVOY_SCHEMA)
+    return components(edges, ["route_id", "hour"]).select(
+        "route_id",
+        "hour",
+        F.col("node").alias("bus_id"),
+        F.col("component").alias("convoy_id"),
+        "size",
+    )
 
 
 # ------------------------------------------------------------ incident feed
