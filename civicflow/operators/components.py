@@ -49,13 +49,14 @@ def component_labels(edges: DataFrame, graph: Sequence[str], a: str = "a", b: st
         )
         step = labels.join(spread, [*g, "node"]).select(
             *g, "node", F.col("label").alias("old"), F.least("label", "nl").alias("label")
-        )
-        hop = labels.select(*g, F.col("node").alias("label"), F.col("label").alias("hl"))
+        ).persist()
+        hop = step.select(*g, F.col("node").alias("label"), F.col("label").alias("hl"))
         jumped = _cut(
             step.join(hop, [*g, "label"]).select(
                 *g, "node", "old", F.least("label", "hl").alias("label")
             )
         )
+        step.unpersist()
         labels = jumped.select(*g, "node", "label")
         if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
