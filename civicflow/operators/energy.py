@@ -98,6 +98,31 @@ def ward_peak_window(meters: DataFrame) -> DataFrame:
     )
 
 
+ANOMALY_Z = 3.0
+
+
+def ward_energy_anomalies(meters: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
+    """15-minute windows whose total kWh lies more than ``z`` sample standard
+    deviations above their ward's mean window total over the whole period.
+
+    The ward statistics are taken over the window totals, not the readings,
+    so a ward holds one row per window with readings (bounded by the period,
+    never by the reading volume) when the statistics are attached."""
+    totals = window_totals(meters).where(F.col("total_kwh_consumed").isNotNull())
+    ward = Window.partitionBy("ward_id")
+    scored = totals.select(
+        "ward_id",
+        F.col("window.start").alias("window_start"),
+        "total_kwh_consumed",
+        F.avg("total_kwh_consumed").over(ward).alias("ward_mean_kwh"),
+        F.stddev_samp("total_kwh_consumed").over(ward).alias("ward_stddev_kwh"),
+    ).withColumn(
+        "z_score",
+        (F.col("total_kwh_consumed") - F.col("ward_mean_kwh")) / F.col("ward_stddev_kwh"),
+    )
+    return scored.where((F.col("ward_stddev_kwh") > 0) & (F.col("z_score") > F.lit(z)))
+
+
 def meter_daily_consumption(meters: DataFrame) -> DataFrame:
     """Energy per meter and UTC day of event time, with the number of
     distinct wards the meter reported under."""

@@ -151,6 +151,21 @@ def gridlock_episodes(
     )
 
 
+def junction_gridlock_daily(
+    signals: DataFrame, wait_s: float = WAIT_THRESHOLD_S, cycles: int = GRIDLOCK_CYCLES
+) -> DataFrame:
+    """Per junction and UTC day of arrival: readings, high waits, gridlock
+    incidents raised, the longest streak reached that day (a run carried
+    over from the previous day keeps counting) and the high-wait share."""
+    s = wait_streak(signals, wait_s)
+    return s.groupBy("junction_id", F.to_date("arrived_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("streak") > 0, True)).alias("high_waits"),
+        F.count(F.when(F.col("streak") >= cycles, True)).alias("gridlock_incidents"),
+        F.max("streak").cast("int").alias("longest_streak"),
+    ).withColumn("high_wait_share", F.col("high_waits") / F.col("readings"))
+
+
 def sensor_outage_runs(air: DataFrame) -> DataFrame:
     """Runs of consecutive readings with a missing AQI per sensor (NaN is a
     value, not an outage): first and last seq, length, and the event times

@@ -92,6 +92,28 @@ FROM r WHERE rn = 1
 """
 
 
+def ward_energy_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ward windows using far more energy than the ward usually does."""
+    return E.ward_energy_anomalies(_meters(spark, base_dir))
+
+
+WARD_ENERGY_ANOMALIES_SQL = """
+WITH m AS (
+  SELECT ward_id, kwh_reading,
+         make_timestamp((epoch_us(event_time) // 900000000) * 900000000) AS window_start
+  FROM meter_readings WHERE event_time IS NOT NULL),
+w AS (
+  SELECT ward_id, window_start, sum(kwh_reading) AS total_kwh_consumed
+  FROM m GROUP BY ward_id, window_start HAVING sum(kwh_reading) IS NOT NULL),
+s AS (
+  SELECT *, avg(total_kwh_consumed) OVER (PARTITION BY ward_id) AS ward_mean_kwh,
+         stddev_samp(total_kwh_consumed) OVER (PARTITION BY ward_id) AS ward_stddev_kwh
+  FROM w)
+SELECT *, (total_kwh_consumed - ward_mean_kwh) / ward_stddev_kwh AS z_score
+FROM s WHERE ward_stddev_kwh > 0 AND (total_kwh_consumed - ward_mean_kwh) / ward_stddev_kwh > 3
+"""
+
+
 def meter_daily_consumption(spark: SparkSession, base_dir: str) -> DataFrame:
     """Energy per meter and day."""
     return E.meter_daily_consumption(_meters(spark, base_dir))

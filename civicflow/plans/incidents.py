@@ -138,6 +138,21 @@ FROM t WHERE hi GROUP BY junction_id, grp HAVING max(streak) >= 3
 """
 
 
+def junction_gridlock_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily congestion per junction: high waits, gridlocks, longest streak."""
+    return I.junction_gridlock_daily(_signals(spark, base_dir))
+
+
+JUNCTION_GRIDLOCK_DAILY_SQL = _STREAK_SQL + """
+SELECT junction_id, CAST(make_timestamp(epoch_us(arrived_at)) AS DATE) AS day,
+       count(*) AS readings, count(*) FILTER (WHERE streak > 0) AS high_waits,
+       count(*) FILTER (WHERE streak >= 3) AS gridlock_incidents,
+       CAST(max(streak) AS INTEGER) AS longest_streak,
+       count(*) FILTER (WHERE streak > 0) / count(*) AS high_wait_share
+FROM t GROUP BY ALL
+"""
+
+
 def sensor_outage_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive missing-AQI readings per sensor."""
     return I.sensor_outage_runs(_air(spark, base_dir))

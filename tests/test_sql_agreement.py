@@ -16,6 +16,7 @@ CASES = {
     "tumbling_window": (energy.tumbling_window, energy.TUMBLING_WINDOW_SQL),
     "ward_daily_energy": (energy.ward_daily_energy, energy.WARD_DAILY_ENERGY_SQL),
     "ward_peak_window": (energy.ward_peak_window, energy.WARD_PEAK_WINDOW_SQL),
+    "ward_energy_anomalies": (energy.ward_energy_anomalies, energy.WARD_ENERGY_ANOMALIES_SQL),
     "meter_daily_consumption": (energy.meter_daily_consumption, energy.METER_DAILY_CONSUMPTION_SQL),
     "top_meters_per_ward": (energy.top_meters_per_ward, energy.TOP_METERS_PER_WARD_SQL),
     "ward_meter_counts": (energy.ward_meter_counts, energy.WARD_METER_COUNTS_SQL),
@@ -30,6 +31,7 @@ CASES = {
     "wait_streak": (incidents.wait_streak, incidents.WAIT_STREAK_SQL),
     "traffic_gridlock": (incidents.traffic_gridlock, incidents.TRAFFIC_GRIDLOCK_SQL),
     "gridlock_episodes": (incidents.gridlock_episodes, incidents.GRIDLOCK_EPISODES_SQL),
+    "junction_gridlock_daily": (incidents.junction_gridlock_daily, incidents.JUNCTION_GRIDLOCK_DAILY_SQL),
     "sensor_outage_runs": (incidents.sensor_outage_runs, incidents.SENSOR_OUTAGE_RUNS_SQL),
     "latest_positions": (incidents.latest_positions, incidents.LATEST_POSITIONS_SQL),
     "with_distance": (incidents.with_distance, incidents.WITH_DISTANCE_SQL),
