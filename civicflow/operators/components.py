@@ -58,7 +58,7 @@ def component_labels(edges: DataFrame, graph: Sequence[str], a: str = "a", b: st
         )
         step.unpersist()
         labels = jumped.select(*g, "node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             return labels
 
 
