@@ -1,65 +1,103 @@
 """Connected components of many small graphs at once, with DataFrame joins.
 
-Each node starts labelled with the smallest of itself and its neighbours.
-A round then (1) gives every node the smallest label among its neighbours and
-itself, and (2) jumps pointers: a node takes the label of its label. Labels
-only fall and are always node ids of the same component; at the fixed point
-every edge joins equal labels, and the smallest node keeps its own id, so the
-label of a component is its smallest node. Pointer jumping halves chain
-lengths each round, so long chains converge in a few rounds.
+The edge set is rewritten by alternating two local steps until it stops
+changing (the large-star and small-star operations of Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014):
+
+- large-star: every node links each larger neighbour straight to the
+  smallest node of its neighbourhood;
+- small-star: every node links itself and its smaller neighbours to the
+  smallest of them.
+
+Both keep each component connected and never join two components, and at the
+fixed point every component is a star around its smallest node, reached in
+O(log^2 n) rounds (usually a few). A node's component is then the smaller of
+itself and its neighbours.
 
 All work is joins and aggregations keyed by (graph, node): no graph, however
-large, is gathered into one task. Each round's labels are checkpointed into
-the shared checkpoint folder, so the plan stays short and a lost executor
-recomputes one round at most.
+large, is gathered into one task. Each round's edges are written below the
+shared checkpoint folder and read back, so the plan stays short and a lost
+executor recomputes one round at most.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.session import new_run_dir
+
+
+class _Rounds:
+    """Materialises each round as Parquet below one fresh folder of the
+    shared checkpoint location and reads it back. Reading files starts every
+    round from a plain scan: no lineage and no inferred constraints carry
+    over, so planning cost stays flat however many rounds run."""
 
-def _cut(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.root = new_run_dir(spark, "components")
+        self.n = 0
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/{self.n}"
+        self.n += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+
+def _large_star(edges: DataFrame, g: list[str]) -> DataFrame:
+    both = edges.select(*g, F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
+        edges.select(*g, F.col("v").alias("x"), F.col("u").alias("y"))
+    )
+    low = both.groupBy(*g, "x").agg(F.least(F.min("y"), F.first("x")).alias("m"))
+    return (
+        both.join(low, [*g, "x"])
+        .where(F.col("y") > F.col("x"))
+        .select(*g, F.col("y").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame, g: list[str]) -> DataFrame:
+    down = edges.select(
+        *g,
+        F.greatest("u", "v").alias("x"),
+        F.least("u", "v").alias("y"),
+    )
+    low = down.groupBy(*g, "x").agg(F.min("y").alias("m"))
+    leaves = down.join(low, [*g, "x"]).select(*g, F.col("y").alias("u"), F.col("m").alias("v"))
+    centre = low.select(*g, F.col("x").alias("u"), F.col("m").alias("v"))
+    return leaves.unionByName(centre).where(F.col("u") != F.col("v")).distinct()
 
 
 def component_labels(edges: DataFrame, graph: Sequence[str], a: str = "a", b: str = "b") -> DataFrame:
     """One row per node of each graph: ``graph`` columns, ``node`` and
     ``label`` (the smallest node id of its component). ``edges`` holds
-    undirected edges ``(a, b)`` within the graph; null ends are ignored."""
+    undirected edges ``(a, b)`` within the graph; null ends and self-loops
+    are ignored."""
     g = list(graph)
-    e = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    arcs = _cut(
-        e.select(*g, F.col(a).alias("node"), F.col(b).alias("nb"))
-        .unionByName(e.select(*g, F.col(b).alias("node"), F.col(a).alias("nb")))
+    rounds = _Rounds(edges.sparkSession)
+    current = rounds.cut(
+        edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+        .select(*g, F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
         .distinct()
     )
-    labels = _cut(
-        arcs.groupBy(*g, "node").agg(F.least(F.min("nb"), F.first("node")).alias("label"))
-    )
     while True:
-        nb_label = labels.select(*g, F.col("node").alias("nb"), F.col("label").alias("nl"))
-        spread = (
-            arcs.join(nb_label, [*g, "nb"])
-            .groupBy(*g, "node")
-            .agg(F.min("nl").alias("nl"))
-        )
-        step = labels.join(spread, [*g, "node"]).select(
-            *g, "node", F.col("label").alias("old"), F.least("label", "nl").alias("label")
-        ).persist()
-        hop = step.select(*g, F.col("node").alias("label"), F.col("label").alias("hl"))
-        jumped = _cut(
-            step.join(hop, [*g, "label"]).select(
-                *g, "node", "old", F.least("label", "hl").alias("label")
-            )
-        )
-        step.unpersist()
-        labels = jumped.select(*g, "node", "label")
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
-            return labels
+        nxt = rounds.cut(_small_star(_large_star(current, g), g))
+        key = [*g, "u", "v"]
+        unchanged = nxt.join(current, key, "left_anti").isEmpty() and current.join(
+            nxt, key, "left_anti"
+        ).isEmpty()
+        current = nxt
+        if unchanged:
+            break
+    both = current.select(*g, F.col("u").alias("node"), F.col("v").alias("nb")).unionByName(
+        current.select(*g, F.col("v").alias("node"), F.col("u").alias("nb"))
+    )
+    return both.groupBy(*g, "node").agg(F.least(F.min("nb"), F.first("node")).alias("label"))
 
 
 def components(edges: DataFrame, graph: Sequence[str], a: str = "a", b: str = "b") -> DataFrame:

@@ -330,3 +330,25 @@ def test_window_totals_match_pandas(spark):
         ("W1", "2025-03-01 08:15:00"): (1.0, None, None),
         (None, "2025-03-01 08:00:00"): (4.0, 1.0, 250),
     }
+
+
+def test_components_of_long_chains_and_stars(spark):
+    from civicflow.operators.components import components
+
+    edges = []
+    # A chain of 120 nodes in shuffled order, a star, a pair and a self-loop.
+    chain = [f"n{i:03d}" for i in range(120)]
+    rnd = random.Random(7)
+    rnd.shuffle(chain)
+    edges += [("g1", a, b) for a, b in zip(chain, chain[1:])]
+    edges += [("g1", "s0", f"s{i}") for i in range(1, 30)]
+    edges += [("g2", "x", "y"), ("g2", "y", "x"), ("g2", "z", "z"), ("g2", None, "q")]
+    df = spark.createDataFrame(edges, "g string, a string, b string")
+    got = {(r.g, r.node): (r.component, r.size) for r in components(df, ["g"]).collect()}
+    want = {}
+    for g in ("g1", "g2"):
+        comp = _components([(a, b) for gg, a, b in edges if gg == g and a and b and a != b])
+        sizes = pd.Series(list(comp.values())).value_counts().to_dict()
+        want.update({(g, n): (root, sizes[root]) for n, root in comp.items()})
+    assert got == want
+    assert got[("g1", "n119")] == ("n000", 120)

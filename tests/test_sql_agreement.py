@@ -14,6 +14,7 @@ from tests.compare import assert_same, duck
 CASES = {
     "ward_energy_summary": (energy.ward_energy_summary, energy.WARD_ENERGY_SUMMARY_SQL),
     "tumbling_window": (energy.tumbling_window, energy.TUMBLING_WINDOW_SQL),
+    "write_ward_summary": (energy.write_ward_summary, energy.WARD_ENERGY_SUMMARY_SQL),
     "ward_daily_energy": (energy.ward_daily_energy, energy.WARD_DAILY_ENERGY_SQL),
     "ward_peak_window": (energy.ward_peak_window, energy.WARD_PEAK_WINDOW_SQL),
     "ward_energy_anomalies": (energy.ward_energy_anomalies, energy.WARD_ENERGY_ANOMALIES_SQL),
