@@ -88,8 +88,10 @@ def component_labels(edges: DataFrame, graph: Sequence[str], a: str = "a", b: st
     while True:
         nxt = rounds.cut(_small_star(_large_star(current, g), g))
         key = [*g, "u", "v"]
-        unchanged = nxt.join(current, key, "left_anti").isEmpty() and current.join(
-            nxt, key, "left_anti"
+        # Both sides are distinct edge sets: equal sizes and nothing new
+        # means nothing changed.
+        unchanged = nxt.count() == current.count() and nxt.join(
+            current, key, "left_anti"
         ).isEmpty()
         current = nxt
         if unchanged:
