@@ -21,19 +21,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for work files.
 
     Streaming checkpoints, written tables and lineage cuts go below it, so they
-    survive the loss of any executor. Raises if the session names none.
+    survive the loss of any executor. It is ``spark.checkpoint.dir`` (or the
+    checkpoint folder set on the SparkContext); a session that names neither
+    uses a work folder below its ``spark.sql.warehouse.dir``, the storage the
+    session already writes tables to.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        opt = spark.sparkContext.getCheckpointDir()
-        path = opt if opt else None
+        path = spark.sparkContext.getCheckpointDir() or None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_civicflow_work"
     return path.rstrip("/")
 
 
