@@ -190,6 +190,8 @@ def _brute_bunching(fixes: pd.DataFrame, max_m: float = 200.0):
 
 
 def _random_fixes(seed: int, n: int = 400):
+    # Made-up bus fixes for the test: five buses close together on two routes,
+    # with missing ids, missing coordinates and points outside the city box.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -216,6 +218,7 @@ def test_bunching_matches_replay(spark, seed):
 
 
 def test_bunching_threshold_is_inclusive(spark):
+    # Made-up fixes for the test.
     # Two buses exactly on one meridian; the second is placed at the distance.
     d_lat = 200.0 / (6_371_000.0 * math.pi / 180.0)
     rows = [
@@ -313,6 +316,7 @@ def test_wait_quantiles_within_rank_error(spark, sf_dir):
 
 
 def test_window_totals_match_pandas(spark):
+    # Made-up meter readings for the test, with a null ward and null fields.
     rows = [
         (0, "M1", "W1", 1.5, 230, 0.9, T0, T0),
         (1, "M1", "W1", 2.0, 240, 0.8, T0 + dt.timedelta(minutes=14, seconds=59), T0),
