@@ -48,3 +48,20 @@ def test_summary_revisions_latest_equals_current(spark, small_dir):
     current = streams.ward_energy_stream(spark, small_dir)
     keys = revs.select("ward_id", "window_start").distinct().count()
     assert keys == current.count()
+
+
+def test_stream_incident_feed_matches_batch_feed(spark, small_dir):
+    cols = ["incident_type", "entity_id", "zone", "description", "source_seq", "payload"]
+    _same_rows(streams.incident_engine_stream(spark, small_dir), incidents.incident_engine(spark, small_dir), cols)
+
+
+def test_stream_dlq_counts_match_batch(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    got = streams.stream_dlq_counts(spark, small_dir)
+    want = (
+        ingest.dlq_reason_counts(spark, small_dir)
+        .groupBy("original_topic", "reason")
+        .agg(F.sum("rejects").alias("rejects"))
+    )
+    _same_rows(got, want, ["original_topic", "reason", "rejects"])
