@@ -65,3 +65,12 @@ def test_stream_dlq_counts_match_batch(spark, small_dir):
         .agg(F.sum("rejects").alias("rejects"))
     )
     _same_rows(got, want, ["original_topic", "reason", "rejects"])
+
+
+def test_fan_out_gives_every_subscriber_every_reading(spark, small_dir):
+    got = streams.priority_fan_out(spark, small_dir)
+    readings = spark.read.parquet(f"{small_dir}/signal_readings.parquet").select("seq", "junction_id", "avg_wait_sec")
+    subscribers = [r.subscriber for r in got.select("subscriber").distinct().collect()]
+    assert len(subscribers) == 2
+    for name in subscribers:
+        _same_rows(got.where(got.subscriber == name), readings, ["seq", "junction_id", "avg_wait_sec"])
