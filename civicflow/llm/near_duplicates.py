@@ -187,8 +187,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percen
 
 
 def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The group of every document: ``doc_id``, ``row``, ``n_shingles`` and
-    ``component_id``.
+    """The group of every document: ``doc_id``, ``row``, ``n_shingles``,
+    ``group`` (a number for each; null for an empty set) and ``component_id``.
 
     Words are split at white space and compared without regard to the case of
     A-Z. Documents link when their sets of ``k``-word n-grams are at least
@@ -252,9 +252,9 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
     grouped = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     grouped = cut(grouped, "groups")
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    by_set = grouped.join(smallest, "label").select("set_id", "component_id")
+    by_set = grouped.join(smallest, "label").select("set_id", "component_id", F.col("label").alias("group"))
     return described.select("doc_id", "row", "n", F.when(F.col("n") > 0, F.col("set_id")).alias("set_id")).join(by_set, "set_id", "left").select(
-        "doc_id", "row", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "row", F.col("n").alias("n_shingles"), "group", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
@@ -262,4 +262,4 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of three-word n-grams are at least 90 %
     similar."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return near_duplicate_groups(docs, k=3, percent=90).drop("row")
+    return near_duplicate_groups(docs, k=3, percent=90).drop("row", "group")
