@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy-MM-dd"
 LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 date-time text with an offset ('Z', '+00:00', '+05:30') to a
-    UTC timestamp. Invalid or empty text gives null and never fails the job."""
+    UTC timestamp. Anything else, such as a time without a date, gives null
+    and never fails the job."""
     trimmed = F.trim(text)
-    return F.when(trimmed != "", trimmed.try_cast("timestamp"))
+    return F.when(trimmed.rlike(_INSTANT), trimmed.try_cast("timestamp"))
 
 
 def window_labels(window: Column) -> list[Column]:
@@ -23,11 +25,3 @@ def window_labels(window: Column) -> list[Column]:
         F.date_format(window.start, LABEL_FORMAT).alias("window_start"),
         F.date_format(window.end, LABEL_FORMAT).alias("window_end"),
     ]
-
-
-def utc_day(ts: Column) -> Column:
-    return F.to_date(ts)
-
-
-def utc_hour(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)

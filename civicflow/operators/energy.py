@@ -108,7 +108,9 @@ def ward_energy_anomalies(meters: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
     The ward statistics are taken over the window totals, not the readings,
     so a ward holds one row per window with readings (bounded by the period,
     never by the reading volume) when the statistics are attached."""
-    totals = window_totals(meters).where(F.col("total_kwh_consumed").isNotNull())
+    totals = window_totals(meters).where(
+        F.col("total_kwh_consumed").isNotNull() & ~F.isnan("total_kwh_consumed")
+    )
     ward = Window.partitionBy("ward_id")
     scored = totals.select(
         "ward_id",

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from civicflow import schemas as S
 from civicflow.functions.timefmt import parse_iso_instant
@@ -23,16 +23,10 @@ AQI_MIN, AQI_MAX = 0.0, 500.0
 LAT_RANGE = (12.0, 14.0)
 LON_RANGE = (76.0, 78.0)
 
-_CORRUPT = "_corrupt_record"
-
 # Fields the router needs, read as text: a string-typed field accepts any JSON
-# token (numbers keep their JSON form), so only truly malformed text or a
-# non-object value lands in the corrupt column.
+# token, and numbers keep their JSON form.
 _ROUTING_FIELDS = ("route_id", "sensor_id", "ward_id", "junction_id", "aqi", "lat", "lon", "timestamp")
-_ROUTING_SCHEMA = StructType(
-    [StructField(n, StringType(), True) for n in _ROUTING_FIELDS]
-    + [StructField(_CORRUPT, StringType(), True)]
-)
+_ROUTING_SCHEMA = StructType([StructField(n, StringType(), True) for n in _ROUTING_FIELDS])
 
 
 def _empty_reasons() -> Column:
@@ -47,14 +41,25 @@ def parse_envelope(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``j`` (the routing fields as text) and ``is_object``.
 
     ``is_object`` is false when the value is not a JSON object: truncated or
-    invalid text, an empty string, or a JSON array, string, number or null.
+    invalid text, text after the object, an empty string, or a JSON array,
+    string, number or null.
     """
-    parsed = F.from_json(
-        F.col(value_col), _ROUTING_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT}
-    )
-    out = messages.withColumn("j", parsed)
-    return out.withColumn(
-        "is_object", F.col("j").isNotNull() & F.col(f"j.{_CORRUPT}").isNull()
+    return _parsed(messages, _ROUTING_SCHEMA, value_col)
+
+
+def _parsed(messages: DataFrame, schema: StructType, value_col: str = "value") -> DataFrame:
+    """Adds ``j``, the value's fields by ``schema``, and ``is_object``.
+
+    A JSON parser stops at the end of an object and ignores what follows. So
+    the value is parsed as the first of two elements of an array: anything but
+    one whole object breaks the array or changes the number of elements.
+    """
+    both = F.concat(F.lit("["), F.col(value_col), F.lit(",{}]"))
+    return (
+        messages.withColumn("_both", F.from_json(both, ArrayType(schema), {"allowSingleQuotes": "false"}))
+        .withColumn("is_object", F.coalesce((F.size("_both") == 2) & F.get("_both", F.lit(0)).isNotNull(), F.lit(False)))
+        .withColumn("j", F.when(F.col("is_object"), F.get("_both", F.lit(0))))
+        .drop("_both")
     )
 
 
@@ -104,7 +109,7 @@ def validate_bus_gps(fixes: DataFrame) -> DataFrame:
 
 def reasons_expr(topic: Column, j: Column, is_object: Column) -> Column:
     """At most one reason per record, by its topic's rules."""
-    aqi = j["aqi"].try_cast("double")
+    aqi = F.btrim(j["aqi"], F.lit('"')).try_cast("double")  # NaN is kept as text in quotes
     lat = j["lat"].try_cast("double")
     lon = j["lon"].try_cast("double")
     return (
@@ -228,11 +233,9 @@ def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
     rest of the row survives; a value that is not an object gives all nulls.
     """
     schema = S.FEED_SCHEMAS[topic]
-    parsed = F.from_json(F.col("value"), schema)
-    names = [f.name for f in schema.fields]
-    return messages.where(F.col("topic") == topic).select(
+    return _parsed(messages.where(F.col("topic") == topic), schema).select(
         "record_id",
-        *[parsed[n].alias(n) for n in names],
+        *[F.col("j")[f.name].alias(f.name) for f in schema.fields],
         F.col("value").alias("raw"),
     )
 

@@ -4,8 +4,8 @@ Streaks, runs and "previous / next reading" all follow each key's arrival
 order (``arrived_at`` then ``seq``). A window partitioned by the key alone puts
 every row of a key in one task, so a junction or route holding a large share of
 a feed would serialise on one core. Instead each key's arrival order is cut into
-contiguous chunks of about ``target_rows`` rows (from per-key counts and time
-spans), the scan runs per (key, chunk), and a second, tiny scan over one summary
+contiguous chunks of about ``target_rows`` rows (from row counts per key and
+minute) that are dealt out over tasks, the scan runs per (key, chunk), and a second, tiny scan over one summary
 row per chunk carries state across chunk edges. Both window passes are bounded
 by ``target_rows`` and by the number of chunks of a key, never by its volume.
 """
@@ -21,6 +21,7 @@ ORDER = ("arrived_at", "seq")
 TARGET_ROWS = 200_000
 
 _U = Window.unboundedPreceding
+_NO_MINUTE = -(1 << 40)
 
 
 def _key_cols(keys: Sequence[str]) -> list[str]:
@@ -42,26 +43,22 @@ def with_chunks(
     ts: str = "arrived_at",
     target_rows: int = TARGET_ROWS,
 ) -> DataFrame:
-    """Adds ``_k*`` (encoded keys) and ``_chunk``: each key's time span cut
-    into ``ceil(rows / target_rows)`` equal slices, so chunks are contiguous in
-    arrival order and about ``target_rows`` rows each. The per-key statistics
-    are one row per key; adaptive execution broadcasts them when small and
-    splits a skewed partition otherwise."""
+    """Adds ``_k*`` (encoded keys) and ``_chunk``, and deals rows out by both.
+
+    Rows are counted per key and minute, and a chunk ends once these counts
+    add up to ``target_rows``. So chunks are contiguous in arrival order and
+    equally large however unevenly rows arrive, up to one minute's rows. Rows
+    without a time come first."""
     df = _encode_keys(df, keys)
     kc = _key_cols(keys)
-    us = F.unix_micros(F.col(ts))
-    stats = df.groupBy(*kc).agg(
-        F.min(us).alias("_lo"),
-        F.max(us).alias("_hi"),
-        F.ceil(F.count(F.lit(1)) / F.lit(float(target_rows))).alias("_parts"),
-    )
-    out = df.join(stats, kc)
-    chunk = F.floor(
-        (us - F.col("_lo")).cast("double")
-        * F.col("_parts")
-        / (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    df = df.withColumn("_minute", F.coalesce(F.floor(F.unix_micros(F.col(ts)) / 60_000_000), F.lit(_NO_MINUTE)))
+    before = Window.partitionBy(*kc).orderBy("_minute").rowsBetween(_U, -1)
+    chunks = (
+        df.groupBy(*kc, "_minute")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*kc, "_minute", F.floor(F.coalesce(F.sum("_n").over(before), F.lit(0)) / target_rows).alias("_chunk"))
     )
-    return out.withColumn("_chunk", chunk.cast("long")).drop("_lo", "_hi", "_parts")
+    return df.join(chunks, [*kc, "_minute"]).drop("_minute").repartition(*kc, "_chunk")
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:

@@ -20,7 +20,7 @@ from civicflow.streaming import detectors as DT
 from civicflow.streaming import feeds as FD
 from civicflow.streaming import summary as SM
 from civicflow.streaming.lateness import lateness_status
-from civicflow.streaming.replay import TableReplay, await_query, run_replay
+from civicflow.streaming.replay import TableReplay, run_replay
 from civicflow.streaming.sinks import latest_by_key, start_append, start_revisions
 
 SUMMARY_SLICES = 4
@@ -190,7 +190,8 @@ SUBSCRIBERS = ("HIGH_PRIORITY", "STANDARD_PRIORITY")
 def priority_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every traffic-signal reading delivered to both subscriber groups. The
     high-priority group takes all new records per batch; the standard group
-    reads one file per batch, so it trails, yet neither waits for the other
+    reads one file per batch, so it trails. Both run on while new records
+    arrive, so neither waits for the other,
     and each resumes from its own checkpoint."""
     run = new_run_dir(spark, "fan-out")
     src = _replay(spark, base_dir, "signal_readings", run)
@@ -198,14 +199,18 @@ def priority_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def start_all():
         subs = {
-            name: (src.stream(pace[name]), f"{run}/out-{name.lower()}", f"{run}/checkpoint-{name.lower()}", _NOW)
+            name: (src.stream(pace[name]), f"{run}/out-{name.lower()}", f"{run}/checkpoint-{name.lower()}", {"processingTime": "0 seconds"})
             for name in SUBSCRIBERS
         }
         return FD.fan_out(subs, ("seq", "junction_id", "avg_wait_sec"))
 
+    src.deliver_next()
+    queries = start_all()
     while src.deliver_next():
-        for q in start_all():
-            await_query(q)
+        pass
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
     parts = [spark.read.parquet(f"{run}/out-{name.lower()}") for name in SUBSCRIBERS]
     out = parts[0]
     for p in parts[1:]:

@@ -34,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir() or None
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_civicflow_work"
+        if path.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("executors don't share a local warehouse folder: set spark.checkpoint.dir to a shared one")
     return path.rstrip("/")
 
 

@@ -6,15 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.session import prepare
 
-FEED_TABLES = (
-    "meter_readings",
-    "air_readings",
-    "signal_readings",
-    "bus_fixes",
-    "feed_messages",
-    "summary_revisions",
-)
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"

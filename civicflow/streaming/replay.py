@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# How long one availableNow run may take before it counts as hung.
-RUN_TIMEOUT_S = 3600
+SLICE_ROWS = 5_000_000
+_SLOT_US = 10_000_000  # arrivals of the same ten seconds stay together
 
 
 class TableReplay:
-    """Delivers ``table`` to ``folder`` in ``slices`` slices ordered by the
-    timestamp column ``order_col`` (rows with equal times share a slice).
+    """Delivers ``table`` to ``folder`` in slices ordered by the timestamp
+    column ``order_col``: at least ``slices``, and more where one would hold
+    over ``slice_rows`` rows.
 
-    Slice bounds come from approximate quantiles of the order column, so only
-    ``slices - 1`` numbers reach the driver whatever the table size; each
-    delivery is a filtered, distributed append that the Parquet scan prunes
+    Slice bounds come from approximate quantiles of the order column, rounded
+    to whole ten-second slots, so only one number per slice reaches the
+    driver; each delivery is a filtered, distributed append that the Parquet scan prunes
     by row-group statistics.
     """
 
@@ -36,15 +37,17 @@ class TableReplay:
         folder: str,
         order_col: str = "arrived_at",
         slices: int = 4,
+        slice_rows: int = SLICE_ROWS,
     ) -> None:
         self.spark = spark
         self.table = table
         self.folder = folder.rstrip("/")
         self.schema = table.schema
         self._t = F.unix_micros(F.col(order_col))
+        slices = max(slices, -(-table.count() // slice_rows))
         probs = [i / slices for i in range(1, slices)]
-        cuts = table.select(self._t.alias("t")).approxQuantile("t", probs, 0.001) if probs else []
-        self.bounds = sorted({int(c) for c in cuts})
+        cuts = table.select(self._t.alias("t")).approxQuantile("t", probs, 0.1 / slices) if probs else []
+        self.bounds = sorted({int(c) // _SLOT_US * _SLOT_US for c in cuts})
         self.delivered = 0
 
     @property
@@ -75,12 +78,9 @@ class TableReplay:
         return reader.parquet(self.folder)
 
 
-def await_query(query: StreamingQuery, timeout_s: int = RUN_TIMEOUT_S) -> None:
+def await_query(query: StreamingQuery) -> None:
     """Waits for an availableNow query to finish; raises its failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
+    query.awaitTermination()
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))

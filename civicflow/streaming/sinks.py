@@ -47,9 +47,12 @@ class RevisionLog:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            if not rows.isEmpty():
+                rows.write.mode("append").parquet(self.path)
+        finally:
+            rows.unpersist()
 
 
 def start_revisions(
