@@ -11,8 +11,9 @@ reaches a threshold. No link is missed and none is guessed:
 - Each remaining pair is verified once, on the whole sets.
 
 Large groups of near-copies don't lead to all of their pairs. In a first pass
-every document meets only the shortest one that shares a prefix n-gram. The
-full join then leaves out pairs that are connected already.
+the shortest document with a prefix n-gram stands for all that share it, and
+each document meets only the one of these that shares most with it. The full
+join then leaves out pairs that are connected already.
 """
 
 from __future__ import annotations
@@ -234,8 +235,13 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         named(first, "a")
         .join(named(b, "b"), F.col("a_gram") == F.col("b_gram"))
         .where(shorter(of("a"), of("b")) & possible(of("a"), of("b")))
-        .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
+        .groupBy(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
+        .agg(F.count("*").alias("shared"))
+        .groupBy("b")
+        .agg(F.max(F.struct("shared", "a")).alias("best"))
+        .select("best.a", "b")
     )
+    met = cut(met, "first-pairs")
     links = cut(_verified(met, sets, docs, k, percent, levels), "first-links")
     labels = cut(component_labels(links, []), "first-labels").withColumnRenamed("node", "set_id")
     placed = entries.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
@@ -247,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
     )
     known = links.select("a", "b")
-    more = cut(_verified(rest.distinct().join(met.distinct(), ["a", "b"], "left_anti"), sets, docs, k, percent, levels), "more-links")
+    more = cut(_verified(rest.distinct().join(met, ["a", "b"], "left_anti"), sets, docs, k, percent, levels), "more-links")
     labels = component_labels(known.unionByName(more), []).withColumnRenamed("node", "set_id")
     grouped = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     grouped = cut(grouped, "groups")
