@@ -50,7 +50,8 @@ def fit_topics(texts: Sequence[str], topics: int = TOPICS, seed: int = 11) -> np
     """Centres of spherical k-means over word profiles."""
     if not len(texts):
         return np.zeros((1, _BUCKETS), np.float32)
-    profiles, _ = _word_profiles(pa.array(texts, pa.large_string()))
+    sample = pa.record_batch({"text": pa.array(texts, pa.large_string())})
+    profiles = np.concatenate([_word_profiles(block.column("text"))[0] for block in blocks([sample])])
     rng = np.random.default_rng(seed)
     centres = profiles[rng.choice(len(profiles), min(topics, len(profiles)), replace=False)]
     for _ in range(20):
