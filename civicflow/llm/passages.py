@@ -6,8 +6,10 @@ don't matter. The first document (by id) that holds a unit keeps it. Elsewhere
 it goes, if it is part of a run of repeated units of at least ``min_words``
 words; short phrases that many texts share stay.
 
-Digests are grouped with partial aggregation, and only their join with the
-repeated ones meets hot units, which Spark can split like any skewed join.
+Digests are grouped with partial aggregation. To find the places of repeated
+ones, units are joined with them: by shuffle for most, and by broadcast for the
+few that make up a notable share of all places, so that no task meets all places
+of a line that very many texts hold.
 """
 
 from __future__ import annotations
@@ -21,10 +23,15 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.schemas import extended
 from civicflow.llm.words import ALPHANUMERIC, blocks, lists, sequence_hashes, span_hashes, text_bytes, word_spans
+from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
 
 MIN_WORDS = 25
 
+# A digest with more than one part in this many of all repeated places is
+# joined by broadcast. There can't be more such digests than this.
+_HOT_SHARE = 2000
+
 _LINE_END = 0x0A
 _SENTENCE_ENDS = (0x2E, 0x21, 0x3F)  # . ! ?
 
@@ -101,16 +108,22 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     row = F.xxhash64(F.col(id_column), F.col(text))
     keyed = docs.select(F.col(id_column).alias("doc_id"), row.alias("row"), F.col(text).alias("text"))
     units = _unit_digests(keyed.where(F.length("text") > 0))
-    firsts = (
+    folder = new_run_dir(docs.sparkSession, "passages")
+    (
         units.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
-        .select("digest", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place"))
+        .select("digest", "n", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place"))
+        .write.parquet(folder)
     )
+    firsts = docs.sparkSession.read.parquet(folder)
+    places = firsts.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") > places / _HOT_SHARE
+    often = F.broadcast(firsts.where(hot))
+    seldom = firsts.where(~hot)
+    found = units.join(often, "digest").unionByName(units.join(often, "digest", "left_anti").join(seldom, "digest"))
     repeated = (
-        units.select("digest", "row", "place")
-        .join(firsts, "digest")
-        .where("row != first_row or place != first_place")
+        found.where("row != first_row or place != first_place")
         .groupBy(F.col("row").alias("_row"))
         .agg(F.collect_set("place").alias("_repeated"))
     )
