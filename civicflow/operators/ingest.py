@@ -240,6 +240,24 @@ def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def readings(messages: DataFrame, topic: str) -> DataFrame:
+    """One topic's records in the shape of its stored readings, so that the
+    detectors and the ward summary take a raw message stream as they take a
+    table: ``seq`` is the record id, ``arrived_at`` the time of receipt and
+    ``event_time`` the record's own time. ``raw`` is the message as it came.
+
+    Text that is not a JSON object gives a row without fields or event time.
+    """
+    schema = S.FEED_SCHEMAS[topic]
+    return _parsed(messages.where(F.col("topic") == topic), schema).select(
+        F.col("record_id").alias("seq"),
+        *[F.col("j")[f.name].alias(f.name) for f in schema.fields if f.name != "timestamp"],
+        parse_iso_instant(F.col("j.timestamp")).alias("event_time"),
+        F.col("received_at").alias("arrived_at"),
+        F.col("value").alias("raw"),
+    )
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Records that repeat an earlier record byte for byte (topic and value).
 

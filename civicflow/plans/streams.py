@@ -25,6 +25,7 @@ from civicflow.streaming.sinks import latest_by_key, start_append, start_revisio
 
 SUMMARY_SLICES = 4
 RESTART_SLICES = 8
+METER_TOPIC = "smart_meters"
 
 
 def watermark_late_data(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,6 +109,34 @@ def ward_energy_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return SM.current_summary(spark, f"{run}/summary").drop("batch_id")
 
 
+def ward_summary_of_messages(messages: DataFrame, slices: int = SUMMARY_SLICES) -> DataFrame:
+    """The live ward summary fed with raw messages: the latest revision of
+    every ward window it stored.
+
+    The stream reads JSON text and decodes it on its way into the summary.
+    Records without a readable time, such as malformed text, are left out.
+    What arrives too late for the live job is decided first, as in
+    :func:`run_ward_summary`."""
+    spark = messages.sparkSession
+    run = new_run_dir(spark, "message-summary-stream")
+    timed = G.readings(messages, METER_TOPIC).where(F.col("event_time").isNotNull())
+    admitted = lateness_status(timed).where(F.col("status") != "dropped").select(
+        F.col("seq").alias("record_id"),
+        F.lit(METER_TOPIC).alias("topic"),
+        F.col("raw").alias("value"),
+        F.col("arrived_at").alias("received_at"),
+    )
+    replay = TableReplay(spark, _staged(spark, admitted, f"{run}/admitted"), f"{run}/source", "received_at", slices)
+    run_replay(replay, [lambda: SM.start_ward_summary(
+        G.readings(replay.stream(), METER_TOPIC), f"{run}/summary", f"{run}/feed", f"{run}/checkpoint", trigger=_NOW)])
+    return SM.current_summary(spark, f"{run}/summary").drop("batch_id")
+
+
+def messages_to_ward_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy per ward and window, live from the raw inbound messages."""
+    return ward_summary_of_messages(read_table(spark, base_dir, "feed_messages"))
+
+
 def ward_energy_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The live summary stopped and resumed from its checkpoint after every
     one of eight slices; the latest revisions across all runs."""
