@@ -447,6 +447,23 @@ def incident_messages(incidents: DataFrame) -> DataFrame:
     return incidents.select(F.col("entity_id").alias("msg_key"), value.alias("value"))
 
 
+def alert_messages(incidents: DataFrame) -> DataFrame:
+    """Incidents raised by raw messages, ready to publish: ``record_id`` of the
+    message, the incident's fields, ``msg_key`` (the entity, or ``None`` as text)
+    and ``value``, a JSON object with the payload nested and nulls kept."""
+    head = F.to_json(
+        F.struct("incident_type", "entity_id", "zone", "description", _iso(F.current_timestamp()).alias("timestamp")),
+        _JSON_NULLS,
+    )
+    return incidents.select(
+        F.col("source_seq").alias("record_id"),
+        "incident_type", "entity_id", "zone", "description",
+        F.coalesce("entity_id", F.lit("None")).alias("msg_key"),
+        # The payload is already JSON object text: splice it in as an object.
+        F.concat(F.lit('{"payload":'), F.col("payload"), F.lit(","), head.substr(F.lit(2), F.length(head))).alias("value"),
+    )
+
+
 def incident_daily_counts(incidents: DataFrame) -> DataFrame:
     """Incidents and distinct entities per type, zone and arrival day of the
     reading that raised them."""

@@ -245,11 +245,10 @@ def readings(messages: DataFrame, topic: str) -> DataFrame:
     detectors and the ward summary take a raw message stream as they take a
     table: ``seq`` is the record id, ``arrived_at`` the time of receipt and
     ``event_time`` the record's own time. ``raw`` is the message as it came.
-
-    Text that is not a JSON object gives a row without fields or event time.
+    Text that is not a JSON object is no reading and is left out.
     """
     schema = S.FEED_SCHEMAS[topic]
-    return _parsed(messages.where(F.col("topic") == topic), schema).select(
+    return _parsed(messages.where(F.col("topic") == topic), schema).where("is_object").select(
         F.col("record_id").alias("seq"),
         *[F.col("j")[f.name].alias(f.name) for f in schema.fields if f.name != "timestamp"],
         parse_iso_instant(F.col("j.timestamp")).alias("event_time"),

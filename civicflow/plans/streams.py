@@ -308,6 +308,43 @@ def incident_engine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read_incident_feed(spark, [f"{run}/feed/{name}" for name in feeds])
 
 
+def alerts_of_messages(messages: DataFrame, slices: int = FEED_SLICES) -> tuple[DataFrame, DataFrame]:
+    """The incident engine fed with raw messages: the alerts it published, and
+    the records it rejected.
+
+    One query per detector decodes and validates the messages of its topic,
+    with its streaks or bus positions in checkpointed state; one more writes
+    rejects to the dead-letter feed. A rejected record leaves no state."""
+    spark = messages.sparkSession
+    run = new_run_dir(spark, "message-incidents")
+    replay = TableReplay(spark, messages, f"{run}/source", "received_at", slices)
+    raw = F.col("raw")
+    detectors = {
+        "air_quality": lambda s: I.incident_envelope(I.aqi_emergency(s, validated=True), I.AQI_EMERGENCY, raw),
+        "traffic_signals": lambda s: I.incident_envelope(DT.gridlock_stream(s), I.TRAFFIC_GRIDLOCK, raw),
+        "bus_gps": lambda s: I.incident_envelope(DT.bunching_stream(s), I.BUS_BUNCHING, I.bunching_payload()),
+    }
+
+    def publish(topic: str):
+        alerts = I.alert_messages(detectors[topic](G.readings(replay.stream(), topic)))
+        return start_append(alerts, f"{run}/alerts/{topic}", f"{run}/checkpoint-{topic}", _NOW)
+
+    def reject():
+        rejects = G.dead_letters(G.route_records(replay.stream()))
+        frame = rejects.select("record_id", "msg_key", "error_reasons", G.dlq_message_value(rejects).alias("value"))
+        return start_append(frame, f"{run}/dead-letters", f"{run}/checkpoint-dead-letters", _NOW)
+
+    run_replay(replay, [*(lambda t=t: publish(t) for t in detectors), reject])
+    alerts = spark.read.parquet(*(f"{run}/alerts/{t}" for t in detectors))
+    return alerts, spark.read.parquet(f"{run}/dead-letters")
+
+
+def messages_to_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published alerts of the incident engine, live from the raw inbound messages."""
+    alerts, _ = alerts_of_messages(read_table(spark, base_dir, "feed_messages"))
+    return alerts
+
+
 def _read_incident_feed(spark: SparkSession, paths: list[str]) -> DataFrame:
     parts = [spark.read.parquet(p) for p in paths]
     msgs = parts[0]
