@@ -201,6 +201,21 @@ def test_license_names_and_notices(spark):
     assert got[905].n_words == 30_000 and got[901].n_words == 0
 
 
+def test_license_notices_with_one_word_changed(spark):
+    rows = {
+        "made by us, licensed under the Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "licensed under Apache License, Version 2.0": "apache,apache-2.0",
+        "available under the MIT license": "mit",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "licensed under the GNU General Public License version 2": "gpl",
+        "you can redistribute it and/or modify it under the terms of the Artistic License": "",
+        "all rights": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(docs.coalesce(1)).collect()}
+    assert got == dict(enumerate(rows.values()))
+
+
 @pytest.mark.parametrize(
     ("fit", "score", "mark"),
     [(toxicity.fit, toxicity.score_toxicity, "you scumbag"), (quality.fit, quality.score_quality, "")],
