@@ -23,13 +23,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies, the one that names it."""
+    """One document of each group of near-copies, the one that names it. Of
+    rows with the same id (or none) and text one stays, unless the text has no
+    words."""
     groups = near_duplicates.near_duplicate_groups(docs)
     linked = groups.where("n_shingles > 0")
     first = linked.groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
     gone = linked.select("row").distinct().join(first, "row", "left_anti").withColumnRenamed("row", "_row")
-    row = F.xxhash64("doc_id", "text")
-    return docs.withColumn("_row", row).join(gone, "_row", "left_anti").select(*docs.columns)
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    once = (
+        docs.where(has_words)
+        .groupBy(F.xxhash64("doc_id", "text").alias("_row"))
+        .agg(F.min(F.struct(*docs.columns)).alias("_doc"))  # a fixed one, as other columns can differ
+    )
+    kept = once.join(gone, "_row", "left_anti").select("_doc.*")
+    return kept.unionByName(docs.where(~has_words))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

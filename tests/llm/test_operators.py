@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from civicflow.llm import ann, backoff, exact_search, licenses, mixing, near_duplicates, packing, passages, quality, toxicity
 from civicflow.llm.vectors import valid_vectors
 
@@ -54,6 +55,13 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    a, b, c = (words(random.Random(i), 30) for i in range(3))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, ""), (4, ""), (None, None), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, table(spark, rows), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[0], rows[3], *rows[5:]])
+
+
 def test_probabilities_of_all_texts_sum_to_one(spark):
     """All texts of up to six words, one of them unknown to the model, and the
     rest by how much less likely each further word makes them."""
