@@ -6,7 +6,8 @@ Each curve has its own directions and its own shift, so what one curve tears
 apart another keeps together. Spark deals the vectors of each curve into
 ranges of its numbers. A query looks into its own range and its neighbours on
 every curve, and the best of all these windows are ranked by their true
-products.
+products. Equal vectors have equal numbers, so a range can hold any share of the
+table; large ranges are dealt into parts, and a query looks into all of them.
 
 How many curves and how wide a window it takes depends on the data. Both are
 chosen by measurement: for some queries the true best matches are computed
@@ -31,6 +32,7 @@ from civicflow.sources.tables import read_table
 
 CURVES = 8
 RANGE_VECTORS = 4096
+PART_RANGES = 2  # ranges' worth of vectors above which a range is dealt into parts
 SAMPLE_VECTORS = 20_000  # from which curves are scaled and cut into ranges
 SAMPLE_QUERIES = 128  # for which the true matches are computed
 SAMPLE_RECALL = 0.97
@@ -204,14 +206,26 @@ def near_products(table: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     first = lambda c: F.posexplode(F.slice(c, 1, used)).alias("curve", "range")
-    rows = table.select("id", "vector", first("ranges")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    placed = table.select("id", "vector", first("ranges"))
+    parts = F.ceil(F.col("n") / (PART_RANGES * RANGE_VECTORS)).cast("int")
+    large = F.broadcast(  # three numbers for each large range
+        placed.groupBy("curve", "range").agg(F.count(F.lit(1)).alias("n")).select("curve", "range", parts.alias("parts")).where("parts > 1")
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    rows = (
+        placed.join(large, ["curve", "range"], "left")
+        .withColumn("part", F.pmod(F.xxhash64("id", "vector"), parts).cast("int"))
+        .select("id", "vector", "curve", "range", "part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    )
     window = F.explode(F.sequence(F.greatest(F.lit(0), F.col("range") - side), F.least(F.lit(ranges - 1), F.col("range") + side)))
     asked = (
         _with_ranges(queries, curves, as_queries=True)
         .select("id", "vector", first("ranges"))
         .select("id", "vector", "curve", window.alias("range"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
+        .join(large, ["curve", "range"], "left")
+        .select("id", "vector", "curve", "range", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "block")
     )
-    keys = ["curve", "range", "block"]
+    keys = ["curve", "range", "part", "block"]
     found = rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_search_window(k), "query_id bigint, vec_ids array<bigint>, scores array<double>")
     pairs = found.select("query_id", F.explode(F.arrays_zip("vec_ids", "scores")).alias("f")).select(
         "query_id", F.col("f.vec_ids").alias("vec_id"), F.col("f.scores").alias("score")

@@ -121,6 +121,28 @@ def test_approximate_search_finds_nine_tenths(vectors):
     assert all(math.isclose(r.score, data[r.query_id] @ data[r.vec_id], abs_tol=1e-9) for r in rows)
 
 
+def test_approximate_search_deals_out_equal_vectors(spark, monkeypatch):
+    data = np.random.default_rng(4).normal(size=(900, 8)).round(2)
+    data[100:400] = data[100]
+    whole = ann._search_window
+
+    def bounded(k):
+        search = whole(k)
+
+        def checked(vectors, queries):
+            assert vectors.num_rows < 200
+            return search(vectors, queries)
+
+        return checked
+
+    monkeypatch.setattr(ann, "_search_window", bounded)
+    monkeypatch.setattr(ann, "RANGE_VECTORS", 50)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "id bigint, vector array<double>")
+    found = {(r.query_id, r.vec_id) for r in ann.near_products(rows, F.col("id") % 50 == 0, k=5).collect()}
+    want = {(q, i) for q in range(0, 900, 50) for i in nearest(data, q, 5)}
+    assert len(found) == len(want) and len(found & want) >= 0.9 * len(want)
+
+
 def test_packing_loses_no_token(spark):
     rng = random.Random(2)
     vocabulary = packing.read_vocabulary(os.environ["TOKENIZER_DIR"])
