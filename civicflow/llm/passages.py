@@ -1,6 +1,7 @@
 """Repeated passages removed from documents.
 
-A text is split into units: lines, and sentences within lines. Units are
+A text is split into units: lines, and sentences within lines. A sentence ends
+before a blank that follows punctuation with one of . ! ? in it. Units are
 compared by the digest of their words, so that case, spacing and punctuation
 don't matter. The first document (by id) that holds a unit keeps it. Elsewhere
 it goes, if it is part of a run of repeated units of at least ``min_words``
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.schemas import extended
-from civicflow.llm.words import ALPHANUMERIC, blocks, lists, sequence_hashes, span_hashes, text_bytes, word_spans
+from civicflow.llm.words import ALPHANUMERIC, NON_SPACE, blocks, lists, sequence_hashes, span_hashes, text_bytes, word_spans
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
 
@@ -33,7 +34,9 @@ MIN_WORDS = 25
 _HOT_SHARE = 2000
 
 _LINE_END = 0x0A
-_SENTENCE_ENDS = (0x2E, 0x21, 0x3F)  # . ! ?
+_PUNCTUATION = NON_SPACE & ~ALPHANUMERIC
+_SENTENCE_ENDS = np.zeros(256, bool)
+_SENTENCE_ENDS[[0x2E, 0x21, 0x3F]] = True  # . ! ?
 
 
 def _units(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -41,12 +44,11 @@ def _units(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     last), word counts and digests; the first unit of each text (with the end
     last); and the bounds of the texts."""
     data, bounds = text_bytes(text)
-    ends = data == _LINE_END
-    if len(data):
-        space = np.append(data[1:] == 0x20, False)
-        for mark in _SENTENCE_ENDS:
-            ends |= (data == mark) & space
-    starts = np.unique(np.concatenate([np.flatnonzero(ends) + 1, bounds[:-1][np.diff(bounds) > 0]]))
+    lines = np.flatnonzero(data == _LINE_END) + 1
+    opened, closed = word_spans(data, bounds, _PUNCTUATION)
+    marks = np.flatnonzero(_SENTENCE_ENDS[data])
+    sentences = closed[(np.searchsorted(marks, closed) > np.searchsorted(marks, opened)) & (np.append(data, 0)[closed] == 0x20)]
+    starts = np.unique(np.concatenate([lines, sentences, bounds[:-1][np.diff(bounds) > 0]]))
     starts = starts[starts < len(data)]
     words, word_ends = word_spans(data, bounds, ALPHANUMERIC)
     first_word = np.searchsorted(words, np.append(starts, len(data)))

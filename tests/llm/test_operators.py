@@ -192,6 +192,13 @@ def test_only_repeated_passages_go(spark):
     assert (901, None) in out and text[905] == "word " * 30_000
 
 
+def test_repeated_sentences_go_whatever_follows_their_full_stop(spark):
+    a, b, c = (words(random.Random(i), 30) for i in range(3))
+    rows = [(1, f"{a}. {b}."), (2, f'{a}.%%% {c}.") {b}!')]
+    out = {r.doc_id: r.text for r in passages.remove_repeats(table(spark, rows)).collect()}
+    assert out == {1: rows[0][1], 2: f' {c}.")'}
+
+
 def test_raked_tokens_meet_their_targets(spark):
     rows = [(s, l, t, 100 + 40 * s + 10 * l * t) for s in range(3) for l in range(2) for t in range(2)]
     cells = spark.createDataFrame(rows, "source int, lang int, topic int, tokens bigint")
