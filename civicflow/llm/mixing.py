@@ -6,6 +6,9 @@ each dimension, probabilities are scaled until the expected tokens match its
 target shares, never above 1. Each document is kept with the probability of
 its cell, decided by a hash, so that a rerun keeps the same ones.
 
+Topics are groups of documents with similar words. Their centres are fitted over
+all documents, and each round's sums are added up in Spark.
+
 Cells stay distributed however many sources there are. Every round is written
 to the shared work folder and read back.
 """
@@ -26,12 +29,12 @@ from civicflow.sources.tables import read_table
 
 DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 8
-TOPIC_SAMPLE_ROWS = 2000
-TOPIC_SAMPLE_CHARS = 20_000
 KEEP_SHARE = 0.75  # of all tokens
 TEMPER = 0.9  # target shares are the present ones to this power, which favours small groups
 
 _BUCKETS = 512
+_STEPS = (1 << 16) - 1  # of a stored word frequency between 0 and 1
+_TOPIC_ROUNDS = 20
 _ROUNDS = 15
 _TOLERANCE = 0.002  # of all kept tokens, the largest miss of a target at which raking ends
 _PROGRESS = 0.9  # raking also ends when a round leaves more than this share of the last miss
@@ -46,35 +49,62 @@ def _word_profiles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return profile / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9), counts
 
 
-def fit_topics(texts: Sequence[str], topics: int = TOPICS, seed: int = 11) -> np.ndarray:
-    """Centres of spherical k-means over word profiles."""
-    if not len(texts):
+def _stored_profiles(docs: DataFrame) -> DataFrame:
+    """``order`` (a hash of id and text) and ``profile`` of all documents with
+    words. Profiles are 16-bit whole numbers, whose sums don't depend on the
+    order of adding."""
+
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            found, counts = _word_profiles(block.column("text"))
+            steps = np.rint(found[counts > 0] * _STEPS).astype(np.uint16)
+            order = block.column("order").filter(pa.array(counts > 0))
+            yield pa.RecordBatch.from_arrays([order, pa.array([row.tobytes() for row in steps], pa.binary())], ["order", "profile"])
+
+    folder = new_run_dir(docs.sparkSession, "mixing-profiles")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("order"), "text")
+    texts.mapInArrow(profiles, "order bigint, profile binary").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _topic_sums(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """For each centre the sum of all profiles that are nearest to it."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            rows = np.frombuffer(b"".join(batch.column("profile").to_pylist()), np.uint16).reshape(-1, _BUCKETS)
+            nearest = (rows.astype(np.float32) @ centres.T).argmax(1)
+            for k in range(len(centres)):
+                total[k] += rows[nearest == k].sum(0, dtype=np.int64)
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], ["cell", "value"])
+
+    sums = np.zeros(centres.size)
+    added = profiles.select("profile").mapInArrow(add, "cell bigint, value bigint").groupBy("cell").agg(F.sum("value").alias("value"))
+    for row in added.collect():  # one number for each centre and bucket
+        sums[row.cell] = row.value
+    return sums.reshape(centres.shape)
+
+
+def topic_centres(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of spherical k-means over the word profiles of all documents.
+    It starts from a few documents chosen by a hash of id and text."""
+    profiles = _stored_profiles(docs)
+    start = profiles.orderBy("order", "profile").limit(topics).collect()
+    if not start:
         return np.zeros((1, _BUCKETS), np.float32)
-    sample = pa.record_batch({"text": pa.array(texts, pa.large_string())})
-    profiles = np.concatenate([_word_profiles(block.column("text"))[0] for block in blocks([sample])])
-    rng = np.random.default_rng(seed)
-    centres = profiles[rng.choice(len(profiles), min(topics, len(profiles)), replace=False)]
-    for _ in range(20):
-        nearest = (profiles @ centres.T).argmax(1)
-        for k in range(len(centres)):
-            if (nearest == k).any():
-                mean = profiles[nearest == k].mean(0)
-                centres[k] = mean / max(np.linalg.norm(mean), 1e-9)
+    unit = lambda rows: (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    centres = unit(np.stack([np.frombuffer(row.profile, np.uint16) for row in start]).astype(float))
+    for _ in range(_TOPIC_ROUNDS):
+        sums = _topic_sums(profiles, centres)
+        moved = np.where(sums.any(1, keepdims=True), unit(sums), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
-def topic_centres(docs: DataFrame) -> np.ndarray:
-    """Topics of at most ``TOPIC_SAMPLE_ROWS`` documents of at most
-    ``TOPIC_SAMPLE_CHARS`` characters, chosen by a hash of id and text."""
-    sample = (
-        docs.where((F.length("text") > 0) & (F.length("text") <= TOPIC_SAMPLE_CHARS))
-        .select("text", F.xxhash64("doc_id", "text").alias("order"))
-        .orderBy("order")
-        .limit(TOPIC_SAMPLE_ROWS)
-    )
-    return fit_topics([row.text for row in sample.collect()])
-
-
 def with_topics(docs: DataFrame, centres: np.ndarray, text: str = "text") -> DataFrame:
     """``docs`` with ``topic`` (number of the nearest centre; null for a text
     without words) and ``tokens`` (its words)."""

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -221,6 +222,18 @@ def test_mixing_keeps_every_row_and_decides_once(spark):
     assert len({r.sampled for r in out if r.text == "twice"}) == 1
 
 
+def test_topics_of_long_texts_have_their_own_centre(spark):
+    rng = random.Random(10)
+    long = lambda: " ".join(f"long{rng.randrange(40)}" for _ in range(4000))
+    rows = [(i, long() if i % 4 == 0 else words(rng, 200, 40)) for i in range(80)]
+    docs = table(spark, rows)
+    centres = mixing.topic_centres(docs)
+    found = {(r.doc_id % 4 == 0, r.topic) for r in mixing.with_topics(docs, centres).collect()}
+    assert not {t for is_long, t in found if is_long} & {t for is_long, t in found if not is_long}
+    profiles = mixing._word_profiles(pa.array([text for i, text in rows if i % 4 == 0]))[0]
+    assert (profiles @ centres.T).max(1).min() > 0.9
+
+
 def test_license_names_and_notices(spark):
     rows = [
         *ODD,
