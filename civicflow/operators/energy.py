@@ -10,9 +10,12 @@ reduced to one partial row per task before they move.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicflow import schemas as S
 from civicflow.functions.timefmt import window_labels
 
 WINDOW_WIDTH = "15 minutes"
@@ -259,14 +262,81 @@ def daily_from_latest(current: DataFrame) -> DataFrame:
     )
 
 
-def summary_messages(summary: DataFrame) -> DataFrame:
+def summary_messages(summary: DataFrame, fields: Sequence[str] = tuple(S.SUMMARY_SCHEMA.fieldNames())) -> DataFrame:
     """The summary as bus messages: key ward_id, value a JSON object of the
-    record with null fields left out."""
-    fields = [
-        "ward_id", "date", "window_start", "window_end",
-        "total_kwh_consumed", "avg_power_factor", "peak_voltage",
-    ]
+    record's ``fields`` with null fields left out."""
     return summary.select(
         F.col("ward_id").alias("msg_key"),
         F.to_json(F.struct(*fields)).alias("value"),
     )
+
+
+def decoded_summaries(messages: DataFrame) -> DataFrame:
+    """Summary revisions from messages (``key``, JSON ``value``), with the key
+    as ``msg_key``. Numbers come back exactly; NaN and infinities travel as text."""
+    record = F.from_json("value", S.REVISION_SCHEMA)
+    return messages.select(F.col("key").alias("msg_key"), record.alias("r")).select("msg_key", "r.*")
+
+
+def late_corrections(meters: DataFrame) -> DataFrame:
+    """Complete totals of the ward windows that readings came too late for.
+
+    ``meters`` carries the ``status`` of each reading. One aggregation gives both
+    the summary over all of a window's readings and what the dropped ones hold:
+    ``missed_readings`` and ``missed_kwh``."""
+    dropped = F.col("status") == "dropped"
+    totals = (
+        tumbling_window(meters)
+        .groupBy("ward_id", "window")
+        .agg(
+            F.sum("kwh_reading").alias("total_kwh_consumed"),
+            F.sum("power_factor").alias("pf_sum"),
+            F.count("power_factor").alias("pf_n"),
+            F.max("voltage").alias("peak_voltage"),
+            F.count(F.when(dropped, 1)).alias("missed_readings"),
+            F.sum(F.when(dropped, F.col("kwh_reading"))).alias("missed_kwh"),
+        )
+        .where("missed_readings > 0")
+    )
+    return totals.select(
+        "ward_id",
+        *window_labels(F.col("window")),
+        "missed_readings",
+        "missed_kwh",
+        "total_kwh_consumed",
+        (F.col("pf_sum") / F.col("pf_n")).alias("avg_power_factor"),
+        F.col("peak_voltage").cast("int").alias("peak_voltage"),
+    )
+
+
+def ward_meter_coverage(meters: DataFrame, installs: DataFrame) -> DataFrame:
+    """Per ward and UTC day with readings anywhere: meters ``installed`` and
+    ``reporting`` there, those installed but ``silent`` and those reporting but
+    ``unregistered``.
+
+    Installs are spelled out over the days they last, within the period of the
+    readings. Each side then says once per ward, day and meter that it is there, and
+    one aggregation matches both, so no ward is gathered anywhere."""
+    timed = meters.where("event_time IS NOT NULL").select("ward_id", "meter_id", F.to_date("event_time").alias("day"))
+    days = timed.select("day").distinct()
+    period = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    named = "ward_id IS NOT NULL AND meter_id IS NOT NULL"
+    first, last = F.greatest("installed_on", "lo"), F.least(F.coalesce("removed_on", "hi"), "hi")
+    installed = (
+        installs.where(named + " AND installed_on IS NOT NULL")
+        .join(F.broadcast(period))  # one row
+        .where(first <= last)
+        .select("ward_id", "meter_id", F.explode(F.sequence(first, last)).alias("day"))
+        .join(days, "day")
+    )
+    side = lambda df, i, r: df.select("ward_id", "day", "meter_id", F.lit(i).alias("i"), F.lit(r).alias("r"))
+    meters_by_day = (
+        side(installed, 1, 0)
+        .unionByName(side(timed.where(named), 0, 1))
+        .groupBy("ward_id", "day", "meter_id")
+        .agg(F.max("i").alias("i"), F.max("r").alias("r"))
+    )
+    count = lambda condition, name: F.count(F.when(F.expr(condition), 1)).alias(name)
+    return meters_by_day.groupBy("ward_id", "day").agg(
+        count("i = 1", "installed"), count("r = 1", "reporting"), count("r = 0", "silent"), count("i = 0", "unregistered")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.geo import EARTH_RADIUS_M, haversine_m
@@ -313,6 +313,7 @@ def bunching_pairs(
     dist = haversine_m(F.col("lat"), F.col("lon"), F.col("g_lat"), F.col("g_lon"))
     return pairs.select(
         "seq", "route_id", "bus_id", "other_bus_id", "arrived_at", dist.alias("distance_m"),
+        "lat", "lon", F.col("g_lat").alias("other_lat"), F.col("g_lon").alias("other_lon"),
     ).where(F.col("distance_m") <= F.lit(max_m))
 
 
@@ -345,6 +346,30 @@ def bunching_pair_summary(fixes: DataFrame, max_m: float = BUNCHING_MAX_M) -> Da
     )
 
 
+def bunching_layovers(fixes: DataFrame, sites: DataFrame, max_m: float = BUNCHING_MAX_M) -> DataFrame:
+    """Every bunching incident with ``at_layover``: whether one site of the
+    route holds both buses within its own radius.
+
+    The sites of a route travel as one list, so repeated and overlapping sites add
+    no rows, and no incident is multiplied by the sites it is compared with. A site
+    without a route, a position or a radius holds nothing."""
+    by_route = (
+        sites.where("route_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL AND radius_m IS NOT NULL")
+        .groupBy("route_id")
+        .agg(F.collect_set(F.struct("lat", "lon", "radius_m")).alias("sites"))  # a few places a route
+    )
+
+    def holds_both(site: Column) -> Column:
+        within = lambda lat, lon: haversine_m(F.col(lat), F.col(lon), site["lat"], site["lon"]) <= site["radius_m"]
+        return within("lat", "lon") & within("other_lat", "other_lon")
+
+    return (
+        bunching_pairs(fixes, max_m)
+        .join(by_route, "route_id", "left")
+        .select("seq", "route_id", "bus_id", "other_bus_id", F.coalesce(F.exists("sites", holds_both), F.lit(False)).alias("at_layover"))
+    )
+
+
 def bunching_convoys(fixes: DataFrame, max_m: float = BUNCHING_MAX_M) -> DataFrame:
     """Buses chained by bunching incidents within one route and arrival hour.
 
@@ -464,6 +489,53 @@ def alert_messages(incidents: DataFrame) -> DataFrame:
     )
 
 
+EPISODE_GAP = "15 minutes"
+
+
+def incident_cells(incidents: DataFrame, gap: str = EPISODE_GAP) -> DataFrame:
+    """Incidents added up per type, zone, entity and stretch of time of length
+    ``gap``: ``n``, the ``first`` (time and seq) and the time of the ``last``."""
+    cell = F.window("source_arrived_at", gap).start.alias("cell")
+    return incidents.groupBy("incident_type", "zone", cell, "entity_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct(F.col("source_arrived_at").alias("at"), F.col("source_seq").alias("seq"))).alias("first"),
+        F.max("source_arrived_at").alias("last"),
+    )
+
+
+def incident_episodes(cells: DataFrame, gap: str = EPISODE_GAP) -> DataFrame:
+    """Incidents of one type and zone, each at most ``gap`` after the one
+    before, as one episode.
+
+    Two incidents in one stretch of time of that length are never further apart,
+    so whole stretches (see :func:`incident_cells`) belong to one episode, and only
+    these are put in order. A zone thus holds a row per stretch of time, whatever
+    number of incidents it has. Its entities are counted per episode afterwards,
+    spread by entity."""
+    place = ["incident_type", "zone", "cell"]
+    order = Window.partitionBy("incident_type", "zone").orderBy("cell")
+    stretches = cells.groupBy(*place).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    new = F.lag("last").over(order).isNull() | (F.col("first.at") > F.lag("last").over(order) + F.expr(f"INTERVAL {gap}"))
+    begun = (
+        stretches.withColumn("begins", F.when(new, F.col("first.at")))
+        .select(*place, F.last("begins", ignorenulls=True).over(order).alias("started_at"))
+        .alias("b")
+    )
+    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"b.{c}")) for c in place]
+    return (
+        cells.alias("c")
+        .join(begun, same)
+        .select("c.*", "b.started_at")
+        .groupBy("incident_type", "zone", "started_at")
+        .agg(
+            F.max("last").alias("last_at"),
+            F.min("first").getField("seq").alias("first_seq"),
+            F.sum("n").alias("incidents"),
+            F.countDistinct("entity_id").alias("entities"),
+        )
+    )
+
+
 def incident_daily_counts(incidents: DataFrame) -> DataFrame:
     """Incidents and distinct entities per type, zone and arrival day of the
     reading that raised them."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -27,6 +27,7 @@ LON_RANGE = (76.0, 78.0)
 # token, and numbers keep their JSON form.
 _ROUTING_FIELDS = ("route_id", "sensor_id", "ward_id", "junction_id", "aqi", "lat", "lon", "timestamp")
 _ROUTING_SCHEMA = StructType([StructField(n, StringType(), True) for n in _ROUTING_FIELDS])
+_END_MARK = "_end"
 
 
 def _empty_reasons() -> Column:
@@ -51,13 +52,18 @@ def _parsed(messages: DataFrame, schema: StructType, value_col: str = "value") -
     """Adds ``j``, the value's fields by ``schema``, and ``is_object``.
 
     A JSON parser stops at the end of an object and ignores what follows. So
-    the value is parsed as the first of two elements of an array: anything but
-    one whole object breaks the array or changes the number of elements.
+    the value is parsed as the first of two elements of an array, and the second
+    holds the value's own hash. Anything but one whole object breaks the array,
+    changes the number of elements or ends the array before the hash.
     """
-    both = F.concat(F.lit("["), F.col(value_col), F.lit(",{}]"))
+    value = F.col(value_col)
+    digest = F.xxhash64(value).cast("string")
+    both = F.concat(F.lit("["), value, F.lit(f',{{"{_END_MARK}":"'), digest, F.lit('"}]'))
+    marked = StructType([*schema.fields, StructField(_END_MARK, StringType(), True)])
+    whole = (F.size("_both") == 2) & F.get("_both", F.lit(0)).isNotNull() & (F.get("_both", F.lit(1))[_END_MARK] == digest)
     return (
-        messages.withColumn("_both", F.from_json(both, ArrayType(schema), {"allowSingleQuotes": "false"}))
-        .withColumn("is_object", F.coalesce((F.size("_both") == 2) & F.get("_both", F.lit(0)).isNotNull(), F.lit(False)))
+        messages.withColumn("_both", F.from_json(both, ArrayType(marked), {"allowSingleQuotes": "false"}))
+        .withColumn("is_object", F.coalesce(whole, F.lit(False)))
         .withColumn("j", F.when(F.col("is_object"), F.get("_both", F.lit(0))))
         .drop("_both")
     )
@@ -74,12 +80,12 @@ def key_expr(topic: Column, j: Column, is_object: Column) -> Column:
     )
 
 
-def air_reasons(aqi: Column) -> Column:
-    """[MISSING_AQI_VALUE] for null, [AQI_OUT_OF_BOUNDS] outside [0, 500].
+def air_reasons(aqi: Column, aqi_max: float = AQI_MAX) -> Column:
+    """[MISSING_AQI_VALUE] for null, [AQI_OUT_OF_BOUNDS] outside [0, ``aqi_max``].
 
     NaN passes: Spark orders NaN above every number, so it is excluded
     explicitly from the range test."""
-    out_of_bounds = ~F.isnan(aqi) & ((aqi < AQI_MIN) | (aqi > AQI_MAX))
+    out_of_bounds = ~F.isnan(aqi) & ((aqi < AQI_MIN) | (aqi > aqi_max))
     return (
         F.when(aqi.isNull(), _reason(S.MISSING_AQI_VALUE))
         .when(out_of_bounds, _reason(S.AQI_OUT_OF_BOUNDS))
@@ -107,21 +113,22 @@ def validate_bus_gps(fixes: DataFrame) -> DataFrame:
     return fixes.withColumn("error_reasons", gps_reasons(F.col("lat"), F.col("lon")))
 
 
-def reasons_expr(topic: Column, j: Column, is_object: Column) -> Column:
+def reasons_expr(topic: Column, j: Column, is_object: Column, aqi_max: float = AQI_MAX) -> Column:
     """At most one reason per record, by its topic's rules."""
     aqi = F.btrim(j["aqi"], F.lit('"')).try_cast("double")  # NaN is kept as text in quotes
     lat = j["lat"].try_cast("double")
     lon = j["lon"].try_cast("double")
     return (
         F.when(~is_object, _reason(S.MALFORMED_JSON))
-        .when(topic == "air_quality", air_reasons(aqi))
+        .when(topic == "air_quality", air_reasons(aqi, aqi_max))
         .when(topic == "bus_gps", gps_reasons(lat, lon))
         .otherwise(_empty_reasons())
     )
 
 
-def route_records(messages: DataFrame) -> DataFrame:
-    """Validates, keys and routes every record in one pass.
+def route_records(messages: DataFrame, aqi_max: float = AQI_MAX) -> DataFrame:
+    """Validates, keys and routes every record in one pass. Air-quality readings
+    pass up to ``aqi_max``.
 
     Adds ``msg_key``, ``error_reasons``, ``destination`` (the topic, or ``dlq``
     when a reason applies), ``is_valid`` and ``event_time`` (from the value's
@@ -130,7 +137,7 @@ def route_records(messages: DataFrame) -> DataFrame:
     """
     env = parse_envelope(messages)
     topic, j, is_obj = F.col("topic"), F.col("j"), F.col("is_object")
-    reasons = reasons_expr(topic, j, is_obj)
+    reasons = reasons_expr(topic, j, is_obj, aqi_max)
     return (
         env.withColumn("msg_key", key_expr(topic, j, is_obj))
         .withColumn("error_reasons", reasons)
@@ -327,6 +334,42 @@ def read_routed(spark, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).withColumnRenamed("key", "msg_key")
 
 
+# What the envelope holds behind the payload; only the payload's end can be mistaken for it.
+_ENVELOPE = r'(?s)^\{"payload":(.*),"original_topic":.*?,"error_reasons":\[.*?\],"failed_at":"[^"]*"\}$'
+
+
+def dead_letter_payload(value: Column) -> Column:
+    """The inbound value that a dead-letter message wraps, as it came: the text
+    of the nested object, or the string that a malformed value is kept as."""
+    nested = F.regexp_extract(value, _ENVELOPE, 1)
+    text = F.from_json(F.concat(F.lit('{"p":'), nested, F.lit("}")), "p STRING")["p"]
+    return F.when(nested.startswith('"'), text).otherwise(nested)
+
+
+def replay_dead_letters(spark: SparkSession, feeds: str, replayed: str, aqi_max: float = AQI_MAX) -> DataFrame:
+    """Judges the dead letters of the feeds below ``feeds`` again, with another
+    upper AQI limit, and publishes those that pass now to their own feeds.
+
+    Recovered records go below ``replayed``, one folder per feed as in
+    :func:`publish_routed`, with their payload unchanged and under their old key.
+    That table is also the ledger of what has been sent: a record in it is not sent
+    again, however often the replay runs. Publishing and noting it is one commit, so
+    no crash falls between them.
+
+    Returns one row per dead letter: ``record_id``, ``original_topic``,
+    ``msg_key``, ``destination`` (its feed, or ``dlq``) and ``error_reasons``.
+    """
+    letters = read_routed(spark, feeds).where(F.col("destination") == S.DLQ_TOPIC)
+    inbound = letters.select("record_id", "topic", F.col("msg_key").alias("old_key"), dead_letter_payload(F.col("value")).alias("value"))
+    judged = route_records(inbound, aqi_max).withColumn("msg_key", F.col("old_key"))
+    passed = judged.where("is_valid")
+    # The ledger is only there after a first replay.
+    routed_frame(passed.limit(0)).write.mode("append").partitionBy("destination").parquet(replayed)
+    sent = read_routed(spark, replayed).select("record_id")
+    publish_routed(passed.join(sent, "record_id", "left_anti"), replayed)
+    return judged.select("record_id", F.col("topic").alias("original_topic"), "msg_key", "destination", "error_reasons")
+
+
 def dlq_reason_counts(routed: DataFrame, by_day: bool = False) -> DataFrame:
     """Rejects per original topic and reason (and arrival day)."""
     keys = [F.col("topic").alias("original_topic"), F.col("error_reasons")[0].alias("reason")]

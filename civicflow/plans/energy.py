@@ -192,9 +192,9 @@ def upsert_latest(
     being read."""
     merged = revisions.select(*S.REVISION_SCHEMA.fieldNames())
     if current_path is not None:
-        merged = merged.unionByName(read_partitioned(spark, current_path, S.REVISION_SCHEMA))
+        merged = merged.unionByName(spark.read.schema(S.REVISION_SCHEMA).parquet(current_path))
     E.latest_revisions(merged).write.mode("errorifexists").parquet(out_path)
-    return read_partitioned(spark, out_path, S.REVISION_SCHEMA)
+    return spark.read.schema(S.REVISION_SCHEMA).parquet(out_path)
 
 
 def summary_changelog_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,6 +212,44 @@ FROM summary_revisions ORDER BY ward_id, window_start, batch_id DESC
 """
 
 
+def ward_summary_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored summary revision published as a keyed JSON message and
+    decoded from the feed again, as a subscriber sees it."""
+    out = new_run_dir(spark, "revision-feed")
+    publish_messages(E.summary_messages(_revisions(spark, base_dir), S.REVISION_SCHEMA.fieldNames()), "ward_energy_summary", path=out)
+    return E.decoded_summaries(read_messages(spark, out, "ward_energy_summary"))
+
+
+WARD_SUMMARY_ROUNDTRIP_SQL = """
+SELECT ward_id AS msg_key, ward_id, date, window_start, window_end, total_kwh_consumed,
+       avg_power_factor, peak_voltage, batch_id
+FROM summary_revisions
+"""
+
+
+def ward_meter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meters installed in each ward and day against meters that report."""
+    return E.ward_meter_coverage(_meters(spark, base_dir), read_table(spark, base_dir, "meter_installs"))
+
+
+WARD_METER_COVERAGE_SQL = """
+WITH r AS (
+  SELECT DISTINCT ward_id, meter_id, CAST(make_timestamp(epoch_us(event_time)) AS DATE) AS day
+  FROM meter_readings WHERE event_time IS NOT NULL),
+i AS (
+  SELECT DISTINCT m.ward_id, m.meter_id, d.day
+  FROM meter_installs m JOIN (SELECT DISTINCT day FROM r) d
+    ON m.installed_on <= d.day AND (m.removed_on IS NULL OR m.removed_on >= d.day)
+  WHERE m.ward_id IS NOT NULL AND m.meter_id IS NOT NULL)
+SELECT ward_id, day, count(i.meter_id) AS installed, count(r.meter_id) AS reporting,
+       count(*) FILTER (WHERE r.meter_id IS NULL) AS silent,
+       count(*) FILTER (WHERE i.meter_id IS NULL) AS unregistered
+FROM i FULL JOIN (SELECT * FROM r WHERE ward_id IS NOT NULL AND meter_id IS NOT NULL) r
+  USING (ward_id, meter_id, day)
+GROUP BY ward_id, day
+"""
+
+
 def latest_summary_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily ward totals counting only each window's latest revision."""
     return E.daily_from_latest(E.latest_revisions(_revisions(spark, base_dir)))

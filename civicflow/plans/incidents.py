@@ -253,6 +253,24 @@ FROM pairs WHERE distance_m <= 200.0 GROUP BY ALL
 """
 
 
+def bunching_layovers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each bunching incident is two buses waiting at a planned layover."""
+    return I.bunching_layovers(_fixes(spark, base_dir), read_table(spark, base_dir, "layover_sites"))
+
+
+def _near_site_sql(lat: str, lon: str) -> str:
+    half_chord = f"pow(sin(radians(s.lat - {lat}) / 2), 2) + cos(radians({lat})) * cos(radians(s.lat)) * pow(sin(radians(s.lon - {lon}) / 2), 2)"
+    return f"6371000.0 * 2 * asin(sqrt(least({half_chord}, 1.0))) <= s.radius_m"
+
+
+BUNCHING_LAYOVERS_SQL = _BUNCHING_PAIRS_SQL + f"""
+SELECT seq, route_id, bus_id, other_bus_id,
+       EXISTS (SELECT 1 FROM layover_sites s WHERE s.route_id = h.route_id
+               AND {_near_site_sql("h.lat", "h.lon")} AND {_near_site_sql("h.glat", "h.glon")}) AS at_layover
+FROM h WHERE {_HAVERSINE_SQL} <= 200.0
+"""
+
+
 def bunching_convoys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Convoys of buses chained by bunching, per route and hour."""
     return I.bunching_convoys(_fixes(spark, base_dir))
@@ -294,3 +312,31 @@ def incidents_from_messages(msgs: DataFrame) -> DataFrame:
 def incident_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incidents per type, zone and arrival day of the triggering reading."""
     return I.incident_daily_counts(_incidents(spark, base_dir))
+
+
+def incident_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The incidents of each zone folded into episodes, one alert per event."""
+    out = new_run_dir(spark, "incident-cells")
+    I.incident_cells(_incidents(spark, base_dir)).write.parquet(out)
+    return I.incident_episodes(spark.read.parquet(out))
+
+
+INCIDENT_EPISODES_SQL = f"""
+WITH a AS ({AQI_EMERGENCY_VALIDATED_SQL}), g AS ({TRAFFIC_GRIDLOCK_SQL}), b AS ({BUS_BUNCHING_SQL}),
+i AS (
+  SELECT 'AQI_EMERGENCY' AS incident_type, a.entity_id, a.zone, seq, r.arrived_at FROM a JOIN air_readings r USING (seq)
+  UNION ALL
+  SELECT 'TRAFFIC_GRIDLOCK', g.entity_id, g.zone, seq, r.arrived_at FROM g JOIN signal_readings r USING (seq)
+  UNION ALL
+  SELECT 'BUS_BUNCHING', b.entity_id, b.zone, seq, r.arrived_at FROM b JOIN bus_fixes r USING (seq)),
+n AS (
+  SELECT *, CASE WHEN arrived_at <= lag(arrived_at) OVER w + INTERVAL 15 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM i WINDOW w AS (PARTITION BY incident_type, zone ORDER BY arrived_at, seq)),
+e AS (
+  SELECT *, sum(begins) OVER (PARTITION BY incident_type, zone ORDER BY arrived_at, seq
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM n)
+SELECT incident_type, zone, min(arrived_at) AS started_at, max(arrived_at) AS last_at,
+       arg_min(seq, (arrived_at, seq)) AS first_seq, count(*) AS incidents, count(DISTINCT entity_id) AS entities
+FROM e GROUP BY incident_type, zone, episode
+"""

@@ -112,6 +112,18 @@ def dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.dead_letters(G.route_records(_messages(spark, base_dir)))
 
 
+RAISED_AQI_MAX = 999.0
+
+
+def dead_letter_replay(spark: SparkSession, base_dir: str, aqi_max: float = RAISED_AQI_MAX) -> DataFrame:
+    """Replays the dead-letter feed after the upper AQI limit was raised:
+    records that pass now return to their own feeds. One row per dead letter, with
+    where it belongs now."""
+    run = new_run_dir(spark, "dead-letter-replay")
+    G.publish_routed(G.route_records(_messages(spark, base_dir)), f"{run}/feeds")
+    return G.replay_dead_letters(spark, f"{run}/feeds", f"{run}/replayed", aqi_max)
+
+
 def malformed_json_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records whose value is not a JSON object, of any topic."""
     return G.malformed_json(_messages(spark, base_dir)).select("record_id", "topic", "value")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.operators import energy as E
 from civicflow.operators import incidents as I
 from civicflow.operators import ingest as G
 from civicflow.plans.incidents import incidents_from_messages
@@ -109,6 +110,36 @@ def ward_energy_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return SM.current_summary(spark, f"{run}/summary").drop("batch_id")
 
 
+def backfilled_summary(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
+    """Runs the live summary, merges the windows that it has incomplete into
+    the summary it stored, and returns that table's folder and these windows."""
+    run = run_ward_summary(spark, base_dir)
+    judged = lateness_status(read_table(spark, base_dir, "meter_readings"))
+    corrections = _staged(spark, E.late_corrections(judged), f"{run}/corrections")
+    SM.merge_corrections(spark, f"{run}/summary", corrections)
+    return f"{run}/summary", corrections
+
+
+def ward_summary_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete totals of every ward window that readings came too late for, as
+    merged into the stored live summary."""
+    return backfilled_summary(spark, base_dir)[1]
+
+
+WARD_SUMMARY_BACKFILL_SQL = """
+WITH s AS (""" + _LATENESS_SQL + """),
+k AS (SELECT *, make_timestamp(w_end - 900000000) AS ws FROM s)
+SELECT ward_id, strftime(ws, '%Y-%m-%d') AS date,
+       strftime(ws, '%Y-%m-%d %H:%M:%S') AS window_start,
+       strftime(ws + INTERVAL 15 MINUTE, '%Y-%m-%d %H:%M:%S') AS window_end,
+       count(*) FILTER (WHERE status = 'dropped') AS missed_readings,
+       sum(kwh_reading) FILTER (WHERE status = 'dropped') AS missed_kwh,
+       sum(kwh_reading) AS total_kwh_consumed, avg(power_factor) AS avg_power_factor,
+       max(voltage) AS peak_voltage
+FROM k GROUP BY ward_id, ws HAVING count(*) FILTER (WHERE status = 'dropped') > 0
+"""
+
+
 def ward_summary_of_messages(messages: DataFrame, slices: int = SUMMARY_SLICES) -> DataFrame:
     """The live ward summary fed with raw messages: the latest revision of
     every ward window it stored.
@@ -235,11 +266,14 @@ def priority_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
 
     src.deliver_next()
     queries = start_all()
-    while src.deliver_next():
-        pass
-    for q in queries:
-        q.processAllAvailable()
-        q.stop()
+    try:
+        while src.deliver_next():
+            pass
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
     parts = [spark.read.parquet(f"{run}/out-{name.lower()}") for name in SUBSCRIBERS]
     out = parts[0]
     for p in parts[1:]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,11 @@ from civicflow.operators import ingest as G
 from civicflow.streaming.sinks import start_append
 
 
+def record_id(topic: Column, partition: Column, offset: Column) -> Column:
+    """One number for a record's place in Kafka; see :func:`kafka_stream`."""
+    return F.shiftleft(F.pmod(F.xxhash64(topic), F.lit(1 << 12)), 51) + F.shiftleft(partition.cast("long"), 40) + offset
+
+
 def kafka_stream(
     spark: SparkSession,
     topics: str,
@@ -27,8 +32,12 @@ def kafka_stream(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Records of ``topics`` (comma-separated) from Kafka as the inbound
-    frame ``(record_id, topic, value, received_at)``: the offset stands in
-    for the record id, so order within a partition is preserved."""
+    frame ``(record_id, topic, value, received_at)``.
+
+    The record id names topic, partition and offset in one number, so it doesn't
+    repeat over partitions and topics, and it rises with the offset within a
+    partition: a 12-bit hash of the topic, 11 bits for the partition, 40 for the
+    offset."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -38,7 +47,7 @@ def kafka_stream(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(
-        F.col("offset").alias("record_id"),
+        record_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("record_id"),
         "topic",
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("received_at"),

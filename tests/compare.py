@@ -11,7 +11,7 @@ import pandas as pd
 
 FEED_TABLES = (
     "meter_readings", "air_readings", "signal_readings", "bus_fixes",
-    "feed_messages", "summary_revisions",
+    "feed_messages", "summary_revisions", "meter_installs", "layover_sites",
 )
 
 

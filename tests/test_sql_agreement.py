@@ -24,6 +24,10 @@ CASES = {
     "dedup_meter_readings": (energy.dedup_meter_readings, energy.DEDUP_METER_READINGS_SQL),
     "summary_changelog_compaction": (
         energy.summary_changelog_compaction, energy.SUMMARY_CHANGELOG_COMPACTION_SQL),
+    "ward_summary_roundtrip": (energy.ward_summary_roundtrip, energy.WARD_SUMMARY_ROUNDTRIP_SQL),
+    "ward_meter_coverage": (energy.ward_meter_coverage, energy.WARD_METER_COVERAGE_SQL),
+    "bunching_layovers": (incidents.bunching_layovers, incidents.BUNCHING_LAYOVERS_SQL),
+    "incident_episodes": (incidents.incident_episodes, incidents.INCIDENT_EPISODES_SQL),
     "latest_summary_daily": (energy.latest_summary_daily, energy.LATEST_SUMMARY_DAILY_SQL),
     "fill_defaults": (incidents.fill_defaults, incidents.FILL_DEFAULTS_SQL),
     "complete_fixes": (incidents.complete_fixes, incidents.COMPLETE_FIXES_SQL),
