@@ -7,10 +7,10 @@ phrase isn't counted anew: its count is the flow through its node, which is the
 sum of the edges that begin with it. Where a piece of text ends, edges end early,
 and these short edges correct the flow.
 
-Most grams are far too rare to be a phrase or a part of one. So pairs of words
-are counted first, as packed digests, and an edge ends before a pair that is
-rarer than the least count. It loses no phrase: one that is frequent enough
-consists of pairs that are.
+Most grams are far too rare to be a phrase or a part of one. So grams of two and
+then of three words are counted first, as packed digests, and an edge ends before
+it would hold one that is rarer than the least count. It loses no phrase: all
+grams within a frequent phrase are frequent.
 
 A node that one way on (or back) carries in full is no phrase of its own. It is
 compacted into the longer one, and so are nodes that a single way nearly fills.
@@ -18,7 +18,7 @@ compacted into the longer one, and so are nodes that a single way nearly fills.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ _INSIDE = ~_BREAKS
 _INSIDE[[0x20, 0x09]] = False
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-_BUCKET_BYTES = 8 << 20  # text whose pairs of words one group counts
+_BUCKET_BYTES = 8 << 20  # text whose grams one group counts
 _GATHERED = 4_000_000  # words whose grams a task adds up before it passes them on
 
 
@@ -55,32 +55,49 @@ def _linked_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nda
     return span_hashes(data, starts, ends), lang, linked, data, starts, ends
 
 
-def _pairs(words: np.ndarray, lang: np.ndarray) -> np.ndarray:
-    """A digest of each word with the next and their language; 0 for the last."""
+def _next(flags: np.ndarray) -> np.ndarray:
+    return np.append(flags[1:], np.zeros(min(1, len(flags)), bool))
+
+
+def _digests(words: np.ndarray, lang: np.ndarray, size: int) -> np.ndarray:
+    """A digest of the gram from each word on and its language; 0 near the end."""
+    found = grams(words, size)
     out = np.zeros(len(words), np.uint64)
-    out[:-1] = mix(grams(words, 2) ^ lang[:-1]) if len(words) > 1 else 0
+    out[: len(found)] = mix(found ^ lang[: len(found)])
+    return out
+
+
+def _reaches(words: np.ndarray, lang: np.ndarray, linked: np.ndarray, frequent: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For grams of 2, 3, ... words, whether the one from each word on may be
+    frequent. ``frequent`` holds a bitmap of those of 2, of 3 words and so on; one
+    size further, both shorter grams within a gram must be frequent."""
+    out = [linked]
+    for size, known in enumerate(frequent, 2):
+        out[-1] = out[-1] & holds(known, _digests(words, lang, size))
+        out.append(out[-1] & _next(out[-1]))
     return out
 
 
-def _frequent_pairs(docs: DataFrame, least: int) -> DataFrame:
-    """``pair``: digests of the pairs of words that occur ``least`` times."""
+def _frequent_grams(docs: DataFrame, least: int, shorter: Sequence[np.ndarray]) -> DataFrame:
+    """``gram``: digests of the grams that occur ``least`` times, one word longer
+    than those of the last bitmap in ``shorter``."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = max(4, int(size // _BUCKET_BYTES).bit_length())
 
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = np.unique(np.concatenate(found), return_counts=True)
-        bucket = (pairs >> np.uint64(64 - bits)).astype(np.int64)
+        seen, n = np.unique(np.concatenate(found), return_counts=True)
+        bucket = (seen >> np.uint64(64 - bits)).astype(np.int64)
         at = np.flatnonzero(np.diff(bucket, prepend=-1))
-        bounds = np.append(at, len(pairs))
+        bounds = np.append(at, len(seen))
         return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[at]), lists(pairs.view(np.int64), bounds), lists(n.astype(np.int32), bounds)], ["bucket", "pairs", "n"]
+            [pa.array(bucket[at]), lists(seen.view(np.int64), bounds), lists(n.astype(np.int32), bounds)], ["bucket", "grams", "n"]
         )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for block in blocks(batches):
             words, lang, linked, *_ = _linked_words(block)
-            found.append(_pairs(words, lang)[linked])
+            found.append(_digests(words, lang, len(shorter) + 2)[_reaches(words, lang, linked, shorter)[-1]])
             size += len(found[-1])
             if size > _GATHERED:
                 yield packed(found)
@@ -89,18 +106,18 @@ def _frequent_pairs(docs: DataFrame, least: int) -> DataFrame:
             yield packed(found)
 
     def frequent(group: pa.Table) -> pa.Table:
-        pairs, n = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("pairs", "n"))
-        order = np.argsort(pairs)
-        pairs = pairs[order]
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        seen, n = (group.column(c).combine_chunks().flatten().to_numpy() for c in ("grams", "n"))
+        order = np.argsort(seen)
+        seen = seen[order]
+        first = np.flatnonzero(np.concatenate([[True], seen[1:] != seen[:-1]]))
         total = np.add.reduceat(n[order].astype(np.int64), first)
-        return pa.table({"pair": pairs[first][total >= least]})
+        return pa.table({"gram": seen[first][total >= least]})
 
-    counted = docs.mapInArrow(count, "bucket bigint, pairs array<bigint>, n array<int>")
-    return counted.groupBy("bucket").applyInArrow(frequent, "pair bigint")
+    counted = docs.mapInArrow(count, "bucket bigint, grams array<bigint>, n array<int>")
+    return counted.groupBy("bucket").applyInArrow(frequent, "gram bigint")
 
 
-def _edges(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _edges(docs: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
     """The edges: ``lang_id``, the digests ``w1`` to ``w4`` (0 where the edge has
     ended) and ``n``."""
 
@@ -123,10 +140,8 @@ def _edges(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             words, lang, linked, *_ = _linked_words(block)
             if not len(words):
                 continue
-            onward = linked & holds(frequent, _pairs(words, lang))
-            rows, reaches = [lang, words], np.ones(len(words), bool)
-            for i in range(1, LONGEST):
-                reaches = reaches & np.append(onward[i - 1 :], np.zeros(i - 1, bool))[: len(words)]
+            rows = [lang, words]
+            for i, reaches in enumerate(_reaches(words, lang, linked, frequent), 1):
                 rows.append(np.where(reaches, np.append(words[i:], np.zeros(i, np.uint64))[: len(words)], np.uint64(0)))
             parts.append(added([np.stack([*rows, np.ones(len(words), np.uint64)])]))
             size += parts[-1].shape[1]
@@ -193,7 +208,10 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     lang = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_id"), F.col(text).alias("text"))
     texts = docs.select("lang_id", "text")
-    edges = stored(_edges(texts, bitmap(_frequent_pairs(texts, least), "pair")), "edges")
+    frequent: list[np.ndarray] = []
+    for _ in range(2, LONGEST):
+        frequent.append(bitmap(_frequent_grams(texts, least, frequent), "gram"))
+    edges = stored(_edges(texts, frequent), "edges")
 
     def flow(size: int) -> DataFrame:
         """How often each phrase of this many words occurs."""
