@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.labelled import held_out, training_sample, with_scores
-from civicflow.llm.words import ALPHANUMERIC, LOWER, span_hashes, text_bytes, word_spans
+from civicflow.llm.words import ALPHANUMERIC, LOWER, mix, span_hashes, text_bytes, word_spans
 from civicflow.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 4000
@@ -35,6 +35,9 @@ TOXIC_THRESHOLD = 0.7
 _GRAM = 4  # characters in a run whose spread over toxic and ordinary documents is compared
 _CONTRAST = 20.0  # times as common in toxic documents as in ordinary ones
 _EVIDENCE = 12.0  # log-likelihood from which a run is no chance find among all runs
+_BEGINNINGS = range(3, 17)  # bytes of the beginnings of words that are compared likewise
+_BEGINNING_CONTRAST = 40.0
+_BEGINNING_EVIDENCE = 40.0  # more, as there are far more beginnings than runs
 _DICTIONARY_BYTES = 8192
 _WINDOW_CHARS = 48
 _SAVED = (1, 6, 12)  # bytes saved by which windows are counted
@@ -75,7 +78,7 @@ def _grams(plain: np.ndarray) -> np.ndarray:
     return out
 
 
-def _toxic_pieces(texts: Sequence[np.ndarray], labels: np.ndarray) -> Counter[bytes]:
+def _toxic_runs(texts: Sequence[np.ndarray], labels: np.ndarray) -> Counter[bytes]:
     """Stretches of toxic texts made of runs that ordinary texts hardly hold."""
     seen = (Counter(), Counter())
     for text, label in zip(texts, labels, strict=True):
@@ -94,6 +97,50 @@ def _toxic_pieces(texts: Sequence[np.ndarray], labels: np.ndarray) -> Counter[by
     return pieces
 
 
+def _beginnings(plain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The first bytes of every word, at each of several lengths: a digest, one
+    of them with the word before, and where they start and end."""
+    starts, ends = word_spans(plain, np.array([0, len(plain)]), ALPHANUMERIC)
+    before = np.append(np.zeros(1, np.uint64), span_hashes(plain, starts, ends))[: len(starts)]
+    parts = [(ends - starts >= n, n) for n in _BEGINNINGS]
+    before = np.concatenate([before[on] for on, _ in parts])
+    ends = np.concatenate([starts[on] + n for on, n in parts])
+    starts = np.concatenate([starts[on] for on, _ in parts])
+    found = span_hashes(plain, starts, ends)
+    return found, mix(found + mix(before)), starts, ends
+
+
+def _toxic_beginnings(texts: Sequence[np.ndarray], labels: np.ndarray, held: Sequence[np.ndarray]) -> Counter[bytes]:
+    """How words begin that toxic texts hold and ordinary texts hardly do. They
+    find words whose short runs occur in ordinary words of the language too. Of
+    the beginnings of one word, the one that tells most counts. ``held`` are the
+    beginnings in each text, alone and with the word before. A beginning counts once
+    behind each different word, so that copies of a passage don't count again."""
+
+    def counted(label: int) -> tuple[np.ndarray, np.ndarray, int]:
+        found, behind = np.concatenate([np.zeros((2, 0), np.uint64), *(h for h, x in zip(held, labels, strict=True) if x == label)], axis=1)
+        once = np.unique(behind, return_index=True)[1]
+        return *np.unique(found[once], return_counts=True), max(1, len(once))
+
+    (marks, n, all_toxic), (others, m, all_ordinary) = counted(1), counted(0)
+    others, m = np.append(others, ~np.uint64(0)), np.append(m, 0)
+    at = np.searchsorted(others, marks)
+    ordinary = np.where(others[at] == marks, m[at], 0)
+    contrast = n / all_toxic / ((ordinary + 0.5) / all_ordinary)
+    evidence = n * np.log(np.maximum(contrast, 1))
+    evidence[contrast <= _BEGINNING_CONTRAST] = 0
+    pieces: Counter[bytes] = Counter()
+    for text in (t for t, label in zip(texts, labels, strict=True) if label):
+        found, _, starts, ends = _beginnings(text)
+        tells = evidence[np.searchsorted(marks, found)]
+        best: dict[int, tuple[float, int]] = {}
+        for a, b, e in zip(starts.tolist(), ends.tolist(), tells.tolist(), strict=True):
+            if e > _BEGINNING_EVIDENCE:
+                best[a] = max(best.get(a, (0.0, 0)), (e, b))
+        pieces.update(b" " + text[a:b].tobytes() for a, (_, b) in best.items())
+    return pieces
+
+
 def _dictionary(pieces: Counter[bytes]) -> bytes:
     """The most frequent pieces, the first of them last, where zstandard's
     references to them are shortest."""
@@ -160,12 +207,12 @@ def _features(saved: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(saved)), np.log1p(saved)])
 
 
-def _dictionaries(plain: Sequence[np.ndarray], labels: np.ndarray) -> ToxicityModel:
+def _dictionaries(plain: Sequence[np.ndarray], labels: np.ndarray, held: Sequence[np.ndarray]) -> ToxicityModel:
     ordinary: Counter[bytes] = Counter()
     for text, label in zip(plain, labels, strict=True):
         if not label:
             ordinary.update(b" " + w + b" " for w in text.tobytes().split())
-    return ToxicityModel(_dictionary(_toxic_pieces(plain, labels)), _dictionary(ordinary), np.zeros(len(_SAVED) + 1))
+    return ToxicityModel(_dictionary(_toxic_runs(plain, labels) + _toxic_beginnings(plain, labels, held)), _dictionary(ordinary), np.zeros(len(_SAVED) + 1))
 
 
 def fit(texts: Sequence[str], labels: np.ndarray) -> ToxicityModel:
@@ -176,10 +223,12 @@ def fit(texts: Sequence[str], labels: np.ndarray) -> ToxicityModel:
     if labels.min(initial=1) == labels.max(initial=0):
         return ToxicityModel(b"\0" * 8, b"\0" * 8, np.append(-50.0, np.zeros(len(_SAVED))))
     plain = [_plain(np.frombuffer(t.encode(), np.uint8)) for t in texts]
+    held = [np.stack(_beginnings(p)[:2]) for p in plain]
     part = np.arange(len(texts)) % 3
     x = np.zeros((len(texts), len(_SAVED) + 1))
     for out in range(3):
-        model = _dictionaries([t for t, p in zip(plain, part, strict=True) if p != out], labels[part != out])
+        rest = np.flatnonzero(part != out)
+        model = _dictionaries([plain[i] for i in rest], labels[rest], [held[i] for i in rest])
         x[part == out] = _features(_saving(model)(pa.array([t for t, p in zip(texts, part, strict=True) if p == out], pa.string())))
     # The rarer class weighs more, but not as much as all of the other.
     balance = np.where(labels, labels.mean(), 1 - labels.mean()) ** -0.5
@@ -188,7 +237,7 @@ def fit(texts: Sequence[str], labels: np.ndarray) -> ToxicityModel:
         p = 1 / (1 + np.exp(-x @ w))
         curve = (x * (balance * p * (1 - p))[:, None]).T @ x + _RIDGE * np.eye(len(w))
         w = w + np.linalg.solve(curve, x.T @ (balance * (labels - p)) - _RIDGE * w)
-    return replace(_dictionaries(plain, labels), weights=w)
+    return replace(_dictionaries(plain, labels, held), weights=w)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
