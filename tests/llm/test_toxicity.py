@@ -17,9 +17,9 @@ def test_beginnings_of_toxic_words_count_and_copied_passages_do_not():
     for i in range(300):
         words, label = ordinary(), int(i % 5 == 0)
         if label:
-            words += passage
+            words = passage + words
             for _ in range(5):
-                words.insert(rng.randrange(50), "réeux" + rng.choice(parts))
+                words.insert(5 + rng.randrange(50), "réeux" + rng.choice(parts))
         texts.append(toxicity._plain(np.frombuffer(" ".join(words).encode(), np.uint8)))
         labels.append(label)
     held = [np.stack(toxicity._beginnings(t)[:2]) for t in texts]
