@@ -32,6 +32,7 @@ from civicflow.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # of the vocabulary, but not in its rank file
 
 # How the vocabulary splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -108,11 +109,11 @@ def _cut(row: dict, ids: np.ndarray, size: int) -> Iterator[_Piece]:
 
 
 def load_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
-    """The token ids of a text. Strings that look like special tokens are
-    ordinary text."""
+    """The token ids of a text. The name of a special token in it stands for
+    that token."""
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-    encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+    encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
 def pack(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS) -> DataFrame:

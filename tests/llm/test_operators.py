@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from civicflow.llm import ann, backoff, exact_search, licenses, mixing, near_duplicates, packing, passages, quality, toxicity
@@ -163,6 +164,14 @@ def test_packing_loses_no_token(spark):
     assert max(filled.values()) <= 256
 
 
+def test_token_ids_are_those_of_the_full_vocabulary():
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = packing.load_encoder(packing.read_vocabulary(folder))
+    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [t or "" for _, t in ODD] + ["a<|endoftext|> b", "<|endoftext|><|endoftext|>\n", " <|endoftext|>", "<|endoftext|", "<|ENDOFTEXT|> it's 12\t\r\n  x "]
+    assert [encode(t).tolist() for t in texts] == [full.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_best_fit_takes_the_tightest_space():
     rng = random.Random(5)
     lengths = [rng.randrange(1, 60) for _ in range(300)]
