@@ -42,6 +42,7 @@ _SPREAD = 16
 _PARTS = 8
 _WORTHWHILE = 10  # a pass is followed by another if one in so many of its pairs is similar
 _ROW_BITS = 1 << 25
+_SET_BYTES = 1 << 19  # text whose sets a task builds at once
 
 
 def _gram_sets(text: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,23 +184,28 @@ def _overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
-def _sets_of(docs: DataFrame, k: int, spread: _Spread, rows: DataFrame) -> DataFrame:
+def _sets_of(docs: DataFrame, k: int, spread: _Spread, rows: DataFrame, again: np.ndarray) -> DataFrame:
     """``row`` and ``grams``, the whole set, of the documents in ``rows`` (and
-    of a few others). Tasks know the wanted rows by a bitmap of 4 MB."""
+    of a few others), once each. Tasks know the wanted rows by a bitmap of 4 MB.
+    ``again`` is one of the rows that came more than once; only their sets are
+    sorted to drop repeats."""
     wanted = bitmap(rows, "row", _ROW_BITS)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            row = block.column("row").to_numpy(zero_copy_only=False).view(np.uint64)
-            chosen = block.filter(pa.array(holds(wanted, row)))
-            if chosen.num_rows:
-                keys, first = _ordered_sets(chosen.column("text"), k, spread)
-                yield pa.RecordBatch.from_arrays([chosen.column("row"), lists(keys.view(np.int64), first)], ["row", "grams"])
+    def sets(repeated: bool) -> DataFrame:
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, size=_SET_BYTES):
+                row = block.column("row").to_numpy(zero_copy_only=False).view(np.uint64)
+                chosen = block.filter(pa.array(holds(wanted, row) & (holds(again, row) == repeated)))
+                if chosen.num_rows:
+                    keys, first = _ordered_sets(chosen.column("text"), k, spread)
+                    yield pa.RecordBatch.from_arrays([chosen.column("row"), lists(keys.view(np.int64), first)], ["row", "grams"])
+
+        return docs.select("row", "text").mapInArrow(read, "row bigint, grams array<bigint>")
 
-    return docs.select("row", "text").mapInArrow(read, "row bigint, grams array<bigint>").dropDuplicates(["row"])
+    return sets(False).unionByName(sets(True).dropDuplicates(["row"])) if again.any() else sets(False)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent: int, spread: _Spread) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent: int, spread: _Spread, again: np.ndarray) -> DataFrame:
     """The pairs ``a``, ``b`` of ``pairs`` whose sets are similar enough."""
     folder = new_run_dir(docs.sparkSession, "pairs")
     about = sets.select("set_id", "row", "n", "classes")
@@ -208,7 +214,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percen
     near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(common >= _overlap(F.col("n_a"), F.col("n_b"), percent))
     near.select("a", "b", "row_a", "row_b").write.parquet(folder)
     near = docs.sparkSession.read.parquet(folder)
-    whole = _sets_of(docs, k, spread, near.select(F.explode(F.array("row_a", "row_b")).alias("row")))
+    whole = _sets_of(docs, k, spread, near.select(F.explode(F.array("row_a", "row_b")).alias("row")), again)
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
     return (
@@ -242,6 +248,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
     )
     spread = _gram_spread(docs, k)
     described = cut(_describe(docs, k, percent, spread), "documents")
+    again = bitmap(described.groupBy("row").count().where("count > 1"), "row", _ROW_BITS)
     sets = cut(
         described.where("n > 0")
         .groupBy("set_id")
@@ -276,7 +283,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         .select("best.a", "b")
     )
     met = cut(met, "first-pairs")
-    links = cut(_verified(met, sets, docs, k, percent, spread), "first-links")
+    links = cut(_verified(met, sets, docs, k, percent, spread, again), "first-links")
 
     def still_open(links: DataFrame, name: str) -> DataFrame:
         """Entries of n-grams that sets of different groups share."""
@@ -304,7 +311,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         )
         n += 1
         partners = cut(partners.join(met, ["a", "b"], "left_anti"), f"pairs-{n}")
-        new = cut(_verified(partners, sets, docs, k, percent, spread), f"links-{n}")
+        new = cut(_verified(partners, sets, docs, k, percent, spread, again), f"links-{n}")
         met, links = met.unionByName(partners), links.unionByName(new)
         found, tried = new.count(), partners.count()
         if found:
@@ -317,7 +324,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
     )
     known = links.select("a", "b")
-    more = cut(_verified(rest.distinct().join(met, ["a", "b"], "left_anti"), sets, docs, k, percent, spread), "more-links")
+    more = cut(_verified(rest.distinct().join(met, ["a", "b"], "left_anti"), sets, docs, k, percent, spread, again), "more-links")
     labels = component_labels(known.unionByName(more), []).withColumnRenamed("node", "set_id")
     grouped = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     grouped = cut(grouped, "groups")
