@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.bitmaps import BITS, bitmap, holds
+from civicflow.llm.bitmaps import BITS, bitmap, holds, let_through
 from civicflow.llm.schemas import extended
 from civicflow.llm.words import NON_SPACE, blocks, grams, hashed_words, lists, mix, sequence_hashes
 from civicflow.operators.components import component_labels
@@ -131,11 +131,13 @@ def _gram_spread(docs: DataFrame, k: int) -> _Spread:
     return _Spread(ranges + 32, [of(i) for i in range(len(_LEVELS))])
 
 
-def _ordered_sets(text: pa.Array, k: int, spread: _Spread) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's set of n-grams, rare ones first, and the sets' bounds. The
-    numbers that stand for n-grams sort by that order."""
+def _ordered_sets(text: pa.Array, k: int, spread: _Spread | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's set of n-grams, and the sets' bounds. With ``spread``, rare
+    ones come first, and the numbers that stand for n-grams sort by that order."""
     found, owner = _gram_sets(text, k)
-    key = spread.levels(found) << np.uint64(63 - _LEVEL_BITS) | mix(found) >> np.uint64(_LEVEL_BITS + 1)
+    key = mix(found) >> np.uint64(_LEVEL_BITS + 1)
+    if spread is not None:
+        key |= spread.levels(found) << np.uint64(63 - _LEVEL_BITS)
     order = np.lexsort((key, owner))
     key, owner = key[order], owner[order]
     new = np.ones(len(key), bool)
@@ -184,28 +186,27 @@ def _overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil((a + b) * percent / (100 + percent) - 1e-9)
 
 
-def _sets_of(docs: DataFrame, k: int, spread: _Spread, rows: DataFrame, again: np.ndarray) -> DataFrame:
+def _sets_of(docs: DataFrame, k: int, rows: DataFrame, again: np.ndarray) -> DataFrame:
     """``row`` and ``grams``, the whole set, of the documents in ``rows`` (and
-    of a few others), once each. Tasks know the wanted rows by a bitmap of 4 MB.
-    ``again`` is one of the rows that came more than once; only their sets are
-    sorted to drop repeats."""
-    wanted = bitmap(rows, "row", _ROW_BITS)
+    of a few others), once each. ``again`` is a bitmap of the rows that came more
+    than once; only their sets are sorted to drop repeats."""
+    wanted = let_through(docs.select("row", "text"), rows, "row", _ROW_BITS)
 
     def sets(repeated: bool) -> DataFrame:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, size=_SET_BYTES):
                 row = block.column("row").to_numpy(zero_copy_only=False).view(np.uint64)
-                chosen = block.filter(pa.array(holds(wanted, row) & (holds(again, row) == repeated)))
+                chosen = block.filter(pa.array(holds(again, row) == repeated))
                 if chosen.num_rows:
-                    keys, first = _ordered_sets(chosen.column("text"), k, spread)
+                    keys, first = _ordered_sets(chosen.column("text"), k)
                     yield pa.RecordBatch.from_arrays([chosen.column("row"), lists(keys.view(np.int64), first)], ["row", "grams"])
 
-        return docs.select("row", "text").mapInArrow(read, "row bigint, grams array<bigint>")
+        return wanted.mapInArrow(read, "row bigint, grams array<bigint>")
 
     return sets(False).unionByName(sets(True).dropDuplicates(["row"])) if again.any() else sets(False)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent: int, spread: _Spread, again: np.ndarray) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percent: int, again: np.ndarray) -> DataFrame:
     """The pairs ``a``, ``b`` of ``pairs`` whose sets are similar enough."""
     folder = new_run_dir(docs.sparkSession, "pairs")
     about = sets.select("set_id", "row", "n", "classes")
@@ -214,7 +215,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, k: int, percen
     near = pairs.distinct().join(side("a"), "a").join(side("b"), "b").where(common >= _overlap(F.col("n_a"), F.col("n_b"), percent))
     near.select("a", "b", "row_a", "row_b").write.parquet(folder)
     near = docs.sparkSession.read.parquet(folder)
-    whole = _sets_of(docs, k, spread, near.select(F.explode(F.array("row_a", "row_b")).alias("row")), again)
+    whole = _sets_of(docs, k, near.select(F.explode(F.array("row_a", "row_b")).alias("row")), again)
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     union = F.size("grams_a") + F.size("grams_b") - shared
     return (
@@ -283,7 +284,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         .select("best.a", "b")
     )
     met = cut(met, "first-pairs")
-    links = cut(_verified(met, sets, docs, k, percent, spread, again), "first-links")
+    links = cut(_verified(met, sets, docs, k, percent, again), "first-links")
 
     def still_open(links: DataFrame, name: str) -> DataFrame:
         """Entries of n-grams that sets of different groups share."""
@@ -311,7 +312,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         )
         n += 1
         partners = cut(partners.join(met, ["a", "b"], "left_anti"), f"pairs-{n}")
-        new = cut(_verified(partners, sets, docs, k, percent, spread, again), f"links-{n}")
+        new = cut(_verified(partners, sets, docs, k, percent, again), f"links-{n}")
         met, links = met.unionByName(partners), links.unionByName(new)
         found, tried = new.count(), partners.count()
         if found:
@@ -324,7 +325,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
         .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b"))
     )
     known = links.select("a", "b")
-    more = cut(_verified(rest.distinct().join(met, ["a", "b"], "left_anti"), sets, docs, k, percent, spread, again), "more-links")
+    more = cut(_verified(rest.distinct().join(met, ["a", "b"], "left_anti"), sets, docs, k, percent, again), "more-links")
     labels = component_labels(known.unionByName(more), []).withColumnRenamed("node", "set_id")
     grouped = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     grouped = cut(grouped, "groups")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from civicflow.llm import ann, backoff, exact_search, licenses, mixing, near_duplicates, packing, passages, quality, toxicity
+from civicflow.llm import ann, backoff, bitmaps, exact_search, licenses, mixing, near_duplicates, packing, passages, quality, toxicity
 from civicflow.llm.vectors import valid_vectors
 
 ODD = [(None, None), (None, ""), (901, None), (902, ""), (903, "  \n\t "), (904, "Ünï 漢字 🙂"), (905, "word " * 30_000), (906, "x" * 50_000)]
@@ -53,6 +53,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
 
 
+def test_bitmap_lets_all_members_through(spark):
+    rows = spark.range(3000).select(F.xxhash64("id").alias("row"), "id")
+    some = rows.where("id % 7 = 0").select("row")
+    want = bitmaps.holds(bitmaps.bitmap(some, "row", 1 << 16), np.array([r.row for r in rows.collect()]).view(np.uint64))
+    got = {r.id for r in bitmaps.let_through(rows, some, "row", 1 << 16).collect()}
+    assert got == set(np.flatnonzero(want).tolist()) and got >= set(range(0, 3000, 7)) and len(got) < 600
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, [])).count() == 0
 
