@@ -7,6 +7,8 @@ stage's result below the shared work folder and reads it again for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,20 @@ from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
 
 
+def _with_others_aside(docs: DataFrame, used: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``work`` keeps of ``docs``. It sees the columns in ``used`` alone, so the
+    others come through unchanged whatever their names."""
+    others = [c for c in docs.columns if c not in used]
+    aside = F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)))
+    kept = work(docs.select(*used, aside.alias("others")))
+    return kept.select(*(F.col(c) if c in used else F.col(f"others.c{others.index(c)}").alias(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     model = toxicity.toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.where(F.col("score") < toxicity.TOXIC_THRESHOLD).select(*docs.columns)
+    accepted = F.col("score") < toxicity.TOXIC_THRESHOLD
+    return _with_others_aside(docs, ["text"], lambda d: toxicity.score_toxicity(d, model).where(accepted))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     once = (
         docs.where(has_words)
         .groupBy(F.xxhash64("doc_id", "text").alias("_row"))
-        .agg(F.min(F.struct(*docs.columns)).alias("_doc"))  # a fixed one, as other columns can differ
+        .agg(F.min(F.struct("*")).alias("_doc"))  # a fixed one, as other columns can differ
     )
     kept = once.join(gone, "_row", "left_anti").select("_doc.*")
     return kept.unionByName(docs.where(~has_words))
@@ -42,13 +53,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds."""
-    cut = passages.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = _with_others_aside(docs, ["doc_id", "text"], passages.remove_repeats)
+    return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents sampled towards even shares of sources, languages and topics."""
-    return mixing.mix(docs, mixing.topic_centres(docs)).where("sampled").select(*docs.columns)
+    centres = mixing.topic_centres(docs)
+    return _with_others_aside(docs, ["doc_id", "text", "source", "lang"], lambda d: mixing.mix(d, centres).where("sampled"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
