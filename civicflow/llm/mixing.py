@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.schemas import extended
+from civicflow.llm.schemas import extended, unused
 from civicflow.llm.words import NON_SPACE, blocks, hashed_words
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
@@ -121,9 +121,10 @@ def with_topics(docs: DataFrame, centres: np.ndarray, text: str = "text") -> Dat
 
 def _match(left: DataFrame, right: DataFrame, names: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null."""
-    renamed = right.withColumnsRenamed({n: f"_{n}" for n in names})
-    on = [left[n].eqNullSafe(renamed[f"_{n}"]) for n in names]
-    return left.join(renamed, on, how).drop(*(f"_{n}" for n in names))
+    other = {n: unused(left, f"_{n}") for n in names}
+    renamed = right.withColumnsRenamed(other)
+    on = [left[n].eqNullSafe(renamed[other[n]]) for n in names]
+    return left.join(renamed, on, how).drop(*other.values())
 
 
 def tempered_shares(cells: DataFrame, dimension: str, power: float = TEMPER) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.schemas import extended
+from civicflow.llm.schemas import extended, unused
 from civicflow.llm.words import ALPHANUMERIC, NON_SPACE, blocks, lists, sequence_hashes, span_hashes, text_bytes, word_spans
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
@@ -108,6 +108,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     named ``removed`` is replaced.
     """
     row = F.xxhash64(F.col(id_column), F.col(text))
+    own_row, own_places = unused(docs, "_row"), unused(docs, "_repeated")
     keyed = docs.select(F.col(id_column).alias("doc_id"), row.alias("row"), F.col(text).alias("text"))
     units = _unit_digests(keyed.where(F.length("text") > 0))
     folder = new_run_dir(docs.sparkSession, "passages")
@@ -126,10 +127,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     found = units.join(often, "digest").unionByName(units.join(often, "digest", "left_anti").join(seldom, "digest"))
     repeated = (
         found.where("row != first_row or place != first_place")
-        .groupBy(F.col("row").alias("_row"))
-        .agg(F.collect_set("place").alias("_repeated"))
+        .groupBy(F.col("row").alias(own_row))
+        .agg(F.collect_set("place").alias(own_places))
     )
-    whole = docs.drop("removed").withColumn("_row", row).join(repeated, "_row", "left").drop("_row")
+    whole = docs.drop("removed").withColumn(own_row, row).join(repeated, own_row, "left").drop(own_row)
     schema = extended(docs.drop("removed"), removed="array<struct<start:int,end:int>>")
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
@@ -137,14 +138,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         for block in blocks(batches, text):
             starts, words, _, first, bounds = _units(block.column(text))
             texts, removed = block.column(text).to_pylist(), []
-            for i, places in enumerate(block.column("_repeated").to_pylist()):
+            for i, places in enumerate(block.column(own_places).to_pylist()):
                 spans: list[dict] = []
                 if places:
                     own = np.append(starts[first[i] : first[i + 1]], bounds[i + 1]) - bounds[i]
                     texts[i], spans = _without(texts[i], own, words[first[i] : first[i + 1]], places, min_words)
                 removed.append(spans)
             out = {**dict(zip(block.schema.names, block.columns, strict=True)), text: pa.array(texts, block.schema.field(text).type)}
-            out.pop("_repeated")
+            out.pop(own_places)
             yield pa.RecordBatch.from_arrays([*out.values(), pa.array(removed, span)], [*out, "removed"])
 
     return whole.mapInArrow(cut, schema)

@@ -26,7 +26,7 @@ def words(rng, n, size=400):
 def table(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     # Columns whose names operators use themselves.
-    return docs.withColumns({c: F.lit(7) for c in ("score", "row", "word", "n", "rank", "piece_id")})
+    return docs.withColumns({c: F.lit(7) for c in ("score", "row", "word", "n", "rank", "piece_id", "_row", "_repeated", "_source")})
 
 
 def test_near_duplicates_equal_all_pairs(spark):
@@ -217,6 +217,15 @@ def test_repeated_sentences_go_whatever_follows_their_full_stop(spark):
     assert out == {1: rows[0][1], 2: f' {c}.")'}
 
 
+def test_stages_leave_other_columns_alone(spark):
+    docs = table(spark, [(i, words(random.Random(i), 60)) for i in range(40)])
+    extra = {"source": "a", "lang": "b", "removed": "c", "topic": "d", "tokens": "e", "sampled": "f", "probability": "g", "a.b": "h"}
+    docs = docs.withColumns({c: F.lit(v) for c, v in extra.items()})
+    for stage in (corpus_pipeline.drop_repeats, corpus_pipeline.mix_sources):
+        rows = stage(spark, docs, "").collect()
+        assert rows and {tuple(r[2:]) for r in rows} == {(*[7] * (len(docs.columns) - 2 - len(extra)), *extra.values())}
+
+
 def test_raked_tokens_meet_their_targets(spark):
     rows = [(s, l, t, 100 + 40 * s + 10 * l * t) for s in range(3) for l in range(2) for t in range(2)]
     cells = spark.createDataFrame(rows, "source int, lang int, topic int, tokens bigint")
