@@ -294,8 +294,9 @@ def incidents_from_feed(spark: SparkSession, path: str) -> DataFrame:
     return incidents_from_messages(read_messages(spark, path, "incidents"))
 
 
-def incidents_from_messages(msgs: DataFrame) -> DataFrame:
-    """Incident rows from incident-feed messages (key, JSON value)."""
+def incidents_from_messages(msgs: DataFrame, *beside: str) -> DataFrame:
+    """Incident rows from incident-feed messages (key, JSON value), with the
+    columns ``beside`` the message as they are."""
     fields = "incident_type STRING, entity_id STRING, zone STRING, description STRING, source_seq BIGINT, detected_at STRING"
     rec = F.from_json("value", fields)
     return msgs.select(
@@ -306,6 +307,7 @@ def incidents_from_messages(msgs: DataFrame) -> DataFrame:
         rec["source_seq"].alias("source_seq"),
         F.get_json_object("value", "$.payload").alias("payload"),
         rec["detected_at"].try_cast("timestamp").alias("detected_at"),
+        *beside,
     )
 
 

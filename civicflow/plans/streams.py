@@ -8,6 +8,8 @@ functions return what the jobs wrote, read back from their sinks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,12 @@ from civicflow.streaming import detectors as DT
 from civicflow.streaming import feeds as FD
 from civicflow.streaming import summary as SM
 from civicflow.streaming.lateness import lateness_status
-from civicflow.streaming.replay import TableReplay, run_replay
-from civicflow.streaming.sinks import latest_by_key, start_append, start_revisions
+from civicflow.streaming.replay import TableReplay, run_replay, run_with_cuts
+from civicflow.streaming.sinks import current_table, latest_by_key, start_append, start_revisions, start_upserts
 
 SUMMARY_SLICES = 4
 RESTART_SLICES = 8
+RESTARTED_RUNS = 5
 METER_TOPIC = "smart_meters"
 
 
@@ -234,14 +237,14 @@ def stream_dlq_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_latest_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The position table maintained by the live fix stream: changed
-    positions are upserted per batch, the table is the latest per bus."""
+    """Each bus's last known position per route, in a table that every batch of
+    the live fix stream updates."""
     run = new_run_dir(spark, "stream-positions")
     src = _replay(spark, base_dir, "bus_fixes", run)
-    run_replay(src, [lambda: start_revisions(
-        FD.latest_positions_stream(src.stream()), f"{run}/positions", f"{run}/checkpoint", _NOW)])
-    return latest_by_key(spark, f"{run}/positions", ["route_id", "bus_id"]).select(
-        "route_id", "bus_id", "lat", "lon", "seq")
+    bus, order = ["route_id", "bus_id"], ["arrived_at", "seq"]
+    run_replay(src, [lambda: start_upserts(
+        I.valid_fixes(src.stream()).select(*bus, *order, "lat", "lon"), f"{run}/positions", f"{run}/checkpoint", bus, order, _NOW)])
+    return current_table(spark, f"{run}/positions").select(*bus, "lat", "lon", "seq")
 
 
 SUBSCRIBERS = ("HIGH_PRIORITY", "STANDARD_PRIORITY")
@@ -274,11 +277,7 @@ def priority_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
     finally:
         for q in queries:
             q.stop()
-    parts = [spark.read.parquet(f"{run}/out-{name.lower()}") for name in SUBSCRIBERS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("subscriber", "seq", "junction_id", "avg_wait_sec")
+    return _merged(spark, [f"{run}/out-{name.lower()}" for name in SUBSCRIBERS]).select("subscriber", "seq", "junction_id", "avg_wait_sec")
 
 
 # ----------------------------------------------------------- live incidents
@@ -319,27 +318,47 @@ def stream_bunching(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def _live_incidents(stream: DataFrame, table: str) -> DataFrame:
+    """The incidents that one feed's detector raises, as messages keyed by entity."""
+    if table == "air_readings":
+        found = I.incident_envelope(I.aqi_emergency(stream, validated=True), I.AQI_EMERGENCY, I.air_payload())
+    elif table == "signal_readings":
+        found = I.incident_envelope(DT.gridlock_stream(stream), I.TRAFFIC_GRIDLOCK, I.signal_payload())
+    else:
+        found = I.incident_envelope(DT.bunching_stream(stream), I.BUS_BUNCHING, I.bunching_payload())
+    messages = I.incident_messages(found.withColumn("detected_at", F.current_timestamp()))
+    return messages.select(F.lit("incidents").alias("topic"), F.col("msg_key").alias("key"), "value")
+
+
+INCIDENT_FEEDS = ("air_readings", "signal_readings", "bus_fixes")
+
+
 def incident_engine_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The incident engine on live feeds: one query per detector, each
     publishing incidents keyed by entity to the incident feed; returns the
     merged feed read back."""
     run = new_run_dir(spark, "stream-incidents")
-    feeds = {
-        "air": (_replay(spark, base_dir, "air_readings", run),
-                lambda s: I.incident_envelope(I.aqi_emergency(s, validated=True), I.AQI_EMERGENCY, I.air_payload())),
-        "signals": (_replay(spark, base_dir, "signal_readings", run),
-                    lambda s: I.incident_envelope(DT.gridlock_stream(s), I.TRAFFIC_GRIDLOCK, I.signal_payload())),
-        "fixes": (_replay(spark, base_dir, "bus_fixes", run),
-                  lambda s: I.incident_envelope(DT.bunching_stream(s), I.BUS_BUNCHING, I.bunching_payload())),
-    }
-    for name, (src, detect) in feeds.items():
-        def start(src=src, detect=detect, name=name):
-            incidents = detect(src.stream()).withColumn("detected_at", F.current_timestamp())
-            frame = I.incident_messages(incidents).select(
-                F.lit("incidents").alias("topic"), F.col("msg_key").alias("key"), "value")
-            return start_append(frame, f"{run}/feed/{name}", f"{run}/checkpoint-{name}", _NOW)
-        run_replay(src, [start])
-    return _read_incident_feed(spark, [f"{run}/feed/{name}" for name in feeds])
+    for table in INCIDENT_FEEDS:
+        src = _replay(spark, base_dir, table, run)
+        run_replay(src, [lambda: start_append(
+            _live_incidents(src.stream(), table), f"{run}/feed/{table}", f"{run}/checkpoint-{table}", _NOW)])
+    return incidents_from_messages(_merged(spark, [f"{run}/feed/{table}" for table in INCIDENT_FEEDS]))
+
+
+def incident_engine_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The live incident engine over five runs, two of them stopped in the
+    middle of a micro-batch; ``run`` names the one that delivered an incident.
+
+    The next run does such a batch again from the checkpointed streaks and
+    positions. The feed lists a batch's files only once all are written, so no
+    incident is lost or published twice."""
+    folder = new_run_dir(spark, "restarted-incidents")
+    for table in INCIDENT_FEEDS:
+        src = _replay(spark, base_dir, table, folder, slices=RESTARTED_RUNS)
+        run_with_cuts(src, lambda run: start_append(
+            _live_incidents(src.stream(), table).withColumn("run", F.lit(run)),
+            f"{folder}/feed/{table}", f"{folder}/checkpoint-{table}", _NOW))
+    return incidents_from_messages(_merged(spark, [f"{folder}/feed/{table}" for table in INCIDENT_FEEDS]), "run")
 
 
 def alerts_of_messages(messages: DataFrame, slices: int = FEED_SLICES) -> tuple[DataFrame, DataFrame]:
@@ -379,9 +398,6 @@ def messages_to_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts
 
 
-def _read_incident_feed(spark: SparkSession, paths: list[str]) -> DataFrame:
-    parts = [spark.read.parquet(p) for p in paths]
-    msgs = parts[0]
-    for p in parts[1:]:
-        msgs = msgs.unionByName(p)
-    return incidents_from_messages(msgs)
+def _merged(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The rows of several file sinks; each has its own list of complete files."""
+    return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths])

@@ -1,5 +1,5 @@
 """Live inbound feeds: topic scans, continuous validation and routing,
-dead-letter counts, the latest bus positions and subscriber fan-out.
+dead-letter counts and subscriber fan-out.
 
 Every function here maps a streaming DataFrame to a streaming DataFrame (or
 starts queries on one) with the same operators the batch jobs use, so a
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicflow.operators import incidents as I
 from civicflow.operators import ingest as G
 from civicflow.streaming.sinks import start_append
 
@@ -69,11 +68,6 @@ def dlq_counts_stream(messages: DataFrame) -> DataFrame:
     return G.dlq_reason_counts(G.route_records(messages))
 
 
-def latest_positions_stream(fixes: DataFrame) -> DataFrame:
-    """Running last valid position per route and bus (update output)."""
-    return I.latest_positions(fixes)
-
-
 def fan_out(
     subscribers: Mapping[str, tuple[DataFrame, str, str, dict[str, object]]],
     columns: tuple[str, ...],

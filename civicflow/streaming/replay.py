@@ -9,6 +9,7 @@ checkpoint, exactly as a job restarted on a live feed would see it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,3 +100,26 @@ def run_replay(
             await_query(q)
         runs += 1
     return runs
+
+
+def stop_within_batch(query: StreamingQuery) -> None:
+    """Stops a query as soon as it works on a micro-batch. What the batch has
+    done so far is lost; the next run does it again from the checkpoint."""
+    while query.isActive and query.status["message"] != "Processing new data":
+        time.sleep(0.005)
+    query.stop()
+
+
+def run_with_cuts(replay: TableReplay, start: Callable[[int], StreamingQuery]) -> int:
+    """Delivers every slice and gives each a run of its own, numbered from 1;
+    ``start`` is called with that number. Every other run but the last is
+    stopped within its micro-batch. Returns the number of runs."""
+    runs = 0
+    while replay.deliver_next():
+        runs += 1
+        query = start(runs)
+        if runs % 2 == 0 and replay.delivered < replay.slices:
+            stop_within_batch(query)
+        else:
+            await_query(query)
+    return runs
