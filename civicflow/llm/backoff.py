@@ -1,24 +1,30 @@
-"""Log-probabilities of texts under a Katz back-off model of word pairs.
-
-Counts of words and of word pairs are written as tables. Good-Turing
-discounting takes some weight off rare ones. What a word's known successors
-leave over goes to all other words, in proportion to their own probability:
-
-    P(w | h) = d(c(h, w)) c(h, w) / c(h)      if the pair is known
-             = backoff(h) P(w)                if it isn't
-
-``backoff(h)`` is computed from the exact sum of P(w) over the known successors
-of h, so the probabilities after every word sum to one.
-
-A text's score adds up over tokens. Each token adds log P(w) + log backoff(h),
-and a known pair adds what it gains over that. So one join of a text's distinct
-words and pairs with the stored tables scores it, and no task needs a whole
-table or a whole group of equal words.
+"""Log-probabilities of texts under a Katz back-off model of up to three words.
+
+Good-Turing discounting takes some weight off rare n-grams. What the known
+successors of a context leave over goes to all other words, in proportion to
+their probability after the context without its first word:
+
+    P(w | a b) = d(n(a b w)) n(a b w) / (n(a b) + 0.5)    if the n-gram is known
+               = backoff(a b) P(w | b)                    if it isn't
+
+and likewise from P(w | b) to P(w). ``backoff`` is computed from exact sums over
+the known successors, so the probabilities after every context sum to one. The
+half keeps a share for new words where nothing was discounted. Pairs are known
+from one occurrence on, triples from two.
+
+Texts are scored in blocks of some megabytes. A block asks for each of its
+distinct n-grams once. The n-grams are dealt by digest over many parts; a part
+adds up what all blocks bring for an n-gram and answers each block in the order in
+which it asked, so an answer needs no digest. First the blocks bring counts, then
+the sums that back-off weights consist of. An n-gram takes one place per block,
+however often it occurs, so no part gets long because of a frequent one.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,67 +32,260 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.labelled import held_out
-from civicflow.llm.words import NON_SPACE, blocks, grams, hashed_words, mix
+from civicflow.llm.stages import stored
+from civicflow.llm.words import NON_SPACE, blocks, grams, hashed_words
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
 
-_END = 1  # digest of the end of a text, which also stands before its first word
-_DISCOUNTED = 5  # counts up to this are discounted
-
-
-def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token digests with an end after each text, the token before each, and
-    the text of each."""
-    words, first = hashed_words(text, NON_SPACE)
-    tokens = np.insert(words, first[1:], np.uint64(_END))
-    before = np.concatenate([[np.uint64(_END)], tokens[:-1]])
-    return tokens, before, np.repeat(np.arange(len(text)), np.diff(first) + 1)
-
-
-def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return grams(np.stack([before, tokens], 1).ravel(), 2)[::2]
-
+ORDERS = 3
+LEAST = (1, 1, 2)  # occurrences from which n-grams of 1, 2 and 3 words are known
+NEW_WORDS = 0.5  # what new words add to the count of each context
+BLOCK_BYTES = 8 << 20
+PART_TOKENS = 1 << 21  # tokens of the corpus per part
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
-    """``before``, ``word``, ``gram`` (digest of the pair) and ``n``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            tokens, before, _ = _tokens(block.column("text"))
-            pairs, at, n = np.unique(_pair(before, tokens), return_index=True, return_counts=True)
-            columns = [before[at].view(np.int64), tokens[at].view(np.int64), pairs.view(np.int64), n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["before", "word", "gram", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "before bigint, word bigint, gram bigint, n bigint")
-    return counted.groupBy("gram").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n"))
-
-
-def _terms(docs: DataFrame) -> DataFrame:
-    """The distinct words and pairs of each text: ``row``, ``gram``, whether it
-    is a word, and ``times``."""
-
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            tokens, before, owner = _tokens(block.column("text"))
-            row = block.column("row").to_numpy(zero_copy_only=False)
-            for found, is_word in ((tokens, True), (_pair(before, tokens), False)):
-                _, at, times = np.unique(found + mix(owner.astype(np.uint64)), return_index=True, return_counts=True)
-                columns = [row[owner[at]], found[at].view(np.int64), np.full(len(at), is_word), times.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "gram", "is_word", "times"])
-
-    return docs.select("row", "text").mapInArrow(terms, "row bigint, gram bigint, is_word boolean, times int")
+_END = np.uint64(1)  # digest of the end of a text, which also stands before its first word
+_DISCOUNTED = 5  # counts up to this are discounted
 
+_ASKED = "part int, block bigint, digests binary, amounts binary"
+_ANSWERED = "part int, block bigint, sums binary, first binary, totals array<bigint>"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers byte by byte: all lowest bytes, then all second ones and so on.
+    Their many zeros then stand together and compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
+def _rows(rows: list[tuple], names: str) -> pa.RecordBatch:
+    """Rows of the columns that a Spark schema such as ``_ASKED`` names."""
+    types = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}
+    fields = [f.split() for f in names.split(", ")]
+    columns = zip(*rows, strict=True) if rows else [[]] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], [n for n, _ in fields])
+
+
+# ------------------------------------------------------------------- blocks
+
+
+def _as_blocks(docs: DataFrame) -> DataFrame:
+    """One row per block: its documents, distinct words and tokens."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
-def _discounts(counts: DataFrame) -> Column:
-    """The part of a count ``n`` that Good-Turing discounting keeps. Where
-    too few rare counts are known for it, a half is taken off each of them."""
-    seen = dict(counts.where(F.col("n") <= _DISCOUNTED + 1).groupBy("n").count().collect())  # 6 rows
-    of = [seen.get(r, 0) for r in range(_DISCOUNTED + 2)]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in blocks(batches, size=BLOCK_BYTES):
+            digests, first = hashed_words(texts.column("text"), NON_SPACE)
+            words, tokens = np.unique(np.insert(digests, first[1:], _END), return_inverse=True)
+            ids = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts.column("doc_id"))
+            learned = texts.column("learned").to_numpy(zero_copy_only=False).astype(np.uint8)
+            packed = [learned.tobytes(), _pack(np.diff(first) + 1), _pack(words), _pack(tokens.astype(np.uint32))]
+            block = int.from_bytes(os.urandom(8), "little", signed=True)
+            columns = [pa.array([block]), pa.array([len(tokens)], pa.int64()), ids, *(pa.array([p], pa.binary()) for p in packed)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "n_tokens", "doc_id", "learned", "lengths", "words", "tokens"])
+
+    schema = f"block bigint, n_tokens bigint, doc_id array<{id_type}>, learned binary, lengths binary, words binary, tokens binary"
+    return docs.select("doc_id", "learned", "text").mapInArrow(cut, schema)
+
+
+@dataclass
+class _Grams:
+    """The distinct n-grams of one length in a block, sorted by digest."""
+
+    digests: np.ndarray
+    at: np.ndarray  # a token at which each ends
+    of_token: np.ndarray  # the n-gram that ends at each token
+
+
+class _Block:
+    """A block's tokens and the n-grams that end at each of them."""
+
+    def __init__(self, row: dict) -> None:
+        self.id = row["block"]
+        self.lengths = _unpack(row["lengths"], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.learned = np.repeat(np.frombuffer(row["learned"], np.uint8), self.lengths)
+        words, tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32).astype(np.int64)
+        at = np.zeros(len(words), np.int64)
+        at[tokens] = np.arange(len(tokens))
+        self.grams = [_Grams(words, at, tokens)]
+        # The token before; before the first of a text stands an end.
+        self.before = np.concatenate([tokens[:1], tokens[:-1]])
+        self.before[self.starts] = np.searchsorted(words, _END)
+        pairs = grams(np.stack([words[self.before], words[tokens]], 1).ravel(), 2)[::2]
+        # First tokens have no triple; a digest of their pair stands in its place.
+        triples = grams(np.stack([np.concatenate([pairs[:1], pairs[:-1]]), pairs], 1).ravel(), 2)[::2]
+        self.has_triple = np.ones(len(tokens), bool)
+        self.has_triple[self.starts] = False
+        triples[self.starts] = pairs[self.starts]
+        for found in (pairs, triples):
+            self.grams.append(_Grams(*np.unique(found, return_index=True, return_inverse=True)))
+
+    def ask(self, order: int, parts: int, digests: np.ndarray, amounts: list[np.ndarray]) -> Iterator[tuple]:
+        """Rows that ask for sums of ``amounts`` for sorted ``digests``."""
+        part = _part(digests, parts)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(digests)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                steps = np.diff(digests[a:b], prepend=np.uint64(0))
+                yield order * parts + int(part[a]), self.id, _pack(steps), _pack(np.concatenate([x[a:b] for x in amounts]).astype(np.float64))
+
+
+def _part(digests: np.ndarray, parts: int) -> np.ndarray:
+    return (digests >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def _add_up(asked: DataFrame) -> DataFrame:
+    """Answers each block with the sums over all blocks, in the order in which it
+    asked, and tells it for which n-grams it is the first. ``totals``, once per
+    part: n-grams that occur, all their occurrences, and how many occur once,
+    twice and so on."""
+
+    def answer(part: tuple, rows: pa.Table) -> pa.Table:
+        rows = sorted(rows.to_pylist(), key=lambda r: r["block"])
+        digests = [np.cumsum(_unpack(r["digests"], np.uint64), dtype=np.uint64) for r in rows]
+        amounts = [_unpack(r["amounts"], np.float64).reshape(-1, len(d)) for r, d in zip(rows, digests, strict=True)]
+        ends = np.cumsum([len(d) for d in digests])
+        found, at, of = np.unique(np.concatenate(digests), return_index=True, return_inverse=True)
+        sums = np.stack([np.bincount(of, x, len(found)) for x in np.concatenate(amounts, 1)])
+        first = np.zeros(len(of), bool)
+        first[at] = True
+        n = sums[0].astype(np.int64)
+        totals = [int((n > 0).sum()), int(n.sum()), *(int((n == r).sum()) for r in range(1, _DISCOUNTED + 2))]
+        out = []
+        for r, a, b in zip(rows, [0, *ends[:-1]], ends, strict=True):
+            out.append((r["part"], r["block"], _pack(sums[:, of[a:b]].ravel()), np.packbits(first[a:b]).tobytes(), None if out else totals))
+        return pa.Table.from_batches([_rows(out, _ANSWERED)])
+
+    return asked.groupBy("part").applyInArrow(answer, _ANSWERED)
+
+
+def _read_answers(answers: list[dict], order: int, parts: int, n: int, kinds: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The sums for all ``n`` n-grams that a block asked for, and which it is first for."""
+    own = sorted((a for a in answers if a["part"] // parts == order), key=lambda a: a["part"])
+    sums = [_unpack(a["sums"], np.float64).reshape(kinds, -1) for a in own]
+    first = [np.unpackbits(np.frombuffer(a["first"], np.uint8), count=s.shape[1]).astype(bool) for a, s in zip(own, sums, strict=True)]
+    out = np.concatenate([np.zeros((kinds, 0)), *sums], 1), np.concatenate([np.zeros(0, bool), *first])
+    assert len(out[1]) == n
+    return out
+
+
+# -------------------------------------------------------------------- model
+
+
+def _kept(of: list[int]) -> np.ndarray:
+    """The part of the counts 0, 1, 2 ... that Good-Turing discounting keeps, given
+    how many n-grams occur once, twice and so on. The last holds for all higher counts.
+    Where too few rare counts are known for it, a half is taken off each of them."""
+    of = [0, *of]
     rest = (_DISCOUNTED + 1) * of[-1] / max(of[1], 1)
     kept = [((r + 1) * of[r + 1] / max(r * of[r], 1) - rest) / (1 - rest) if rest < 1 else 0 for r in range(1, _DISCOUNTED + 1)]
     if not all(0 < d < 1 for d in kept):
         kept = [1 - 0.5 / r for r in range(1, _DISCOUNTED + 1)]
-    return F.when(F.col("n") > _DISCOUNTED, F.lit(1.0)).otherwise(F.element_at(F.array(*map(F.lit, kept)), F.least("n", F.lit(_DISCOUNTED)).cast("int")))
+    return np.array([0, *kept, 1])
+
+
+@dataclass
+class _Model:
+    """What holds for the whole corpus."""
+
+    parts: int
+    tokens: int
+    distinct: int
+    kept: list[np.ndarray]  # per length of n-grams
+    unknown: float  # probability of a word that training texts don't hold
+
+    def discounted(self, order: int, n: np.ndarray) -> np.ndarray:
+        known = n * (n >= LEAST[order])
+        return known * self.kept[order][np.minimum(known, _DISCOUNTED + 1).astype(np.int64)]
+
+    def of_words(self, n: np.ndarray) -> np.ndarray:
+        # One more than all tokens, so that unknown words always keep a share.
+        return np.where(n > 0, self.discounted(0, n) / (self.tokens + 1), self.unknown)
+
+
+def _fit(answers: DataFrame, parts: int) -> _Model:
+    """Adds up the totals of all parts: eight numbers for each length."""
+    of_order = answers.where("totals is not null").groupBy(F.floor(F.col("part") / parts).alias("order"))
+    sums = {r[0]: list(r[1:]) for r in of_order.agg(*(F.sum(F.col("totals")[i]) for i in range(_DISCOUNTED + 3))).collect()}
+    sums = [sums.get(order, [0] * (_DISCOUNTED + 3)) for order in range(ORDERS)]
+    kept = [_kept(s[2:]) for s in sums]
+    distinct, tokens, *of = sums[0]
+    taken = sum((1 - kept[0][r]) * r * of[r - 1] for r in range(1, _DISCOUNTED + 1))
+    return _Model(parts, tokens, distinct, kept, 1 - (tokens - taken) / (tokens + 1))
+
+
+def _contexts(block: _Block, counts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For pairs and for triples: the distinct contexts that can have known
+    successors, as indexes of shorter n-grams, their counts, and the context of
+    each token (-1 without one)."""
+    words, pairs, _ = block.grams
+    can = np.flatnonzero(counts[1] >= LEAST[2])
+    place = np.full(len(pairs.digests), -1)
+    place[can] = np.arange(len(can))
+    last = np.concatenate([pairs.of_token[:1], pairs.of_token[:-1]])
+    of_token = np.where(block.has_triple, place[last], -1)
+    return [(np.arange(len(words.digests)), counts[0], block.before), (can, counts[1][can], of_token)]
+
+
+def _counts(block: _Block, answers: list[dict], parts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    found = [_read_answers(answers, order, parts, len(g.digests)) for order, g in enumerate(block.grams)]
+    return [sums[0] for sums, _ in found], [first for _, first in found]
+
+
+def _successor_sums(model: _Model):
+    """Asks, for each context of a block, for the discounted counts of all its
+    known successors and for their probabilities after the shorter context."""
+
+    def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        out = []
+        for row in rows.to_pylist():
+            block = _Block(row)
+            counts, first = _counts(block, answers.to_pylist(), model.parts)
+            lower = model.of_words(counts[0])[block.grams[0].of_token]
+            for order, (contexts, n, of_token) in enumerate(_contexts(block, counts), 1):
+                own = block.grams[order]
+                # The first block that holds an n-gram brings its share.
+                new = np.flatnonzero(first[order] & (counts[order] >= LEAST[order]) & (of_token[own.at] >= 0))
+                context, at = of_token[own.at[new]], own.at[new]
+                kept = model.discounted(order, counts[order][new])
+                amounts = [np.bincount(context, x, len(contexts)) for x in (kept, lower[at])]
+                out += block.ask(order, model.parts, block.grams[order - 1].digests[contexts], amounts)
+                # A known triple ends in a known pair, which needs no backing off.
+                lower = model.discounted(order, counts[order])[own.of_token] / np.append(n + NEW_WORDS, 1.0)[of_token]
+        return pa.Table.from_batches([_rows(out, _ASKED)])
+
+    return ask
+
+
+def _score(model: _Model, schema: pa.Schema):
+    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        out = []
+        answers = answers.to_pylist()
+        for i, row in enumerate(rows.drop_columns(["doc_id"]).to_pylist()):
+            block = _Block(row)
+            counts, _ = _counts(block, [a for a in answers if not a["of_contexts"]], model.parts)
+            n = counts[0][block.grams[0].of_token]
+            p = model.of_words(n)
+            for order, (contexts, of_context, of_token) in enumerate(_contexts(block, counts), 1):
+                sums, _ = _read_answers([a for a in answers if a["of_contexts"]], order, model.parts, len(contexts), 2)
+                whole = of_context + NEW_WORDS
+                backoff = np.append((1 - sums[0] / whole) / (1 - sums[1]), 1.0)  # the last: no context
+                known = model.discounted(order, counts[order])[block.grams[order].of_token] * (of_token >= 0)
+                p = np.where(known > 0, known / np.append(whole, 1.0)[of_token], backoff[of_token] * p)
+            base = np.log10((n + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
+            add = lambda x: np.add.reduceat(x, block.starts)
+            ids = rows.column("doc_id").slice(i, 1).combine_chunks().flatten()
+            learned = np.frombuffer(row["learned"], np.uint8).astype(bool)
+            tokens = np.full(len(learned), model.tokens)
+            columns = [ids, learned, block.lengths, add((n > 0).astype(np.int64)), tokens, add(base), add(np.log10(p))]
+            out.append(pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, schema, strict=True)], schema=schema))
+        return pa.Table.from_batches(out, schema)
+
+    return score
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,75 +296,39 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     one more token. Returns ``doc_id``, ``learned``, ``n_tokens``, ``n_known``
     (tokens that training texts hold), ``train_tokens``, ``base_score`` (of single
     words, each count raised by 0.1) and ``score``. All unknown words count as one.
-    A null or empty text is only an end. Rows with the same id and text score alike.
+    A null or empty text is only an end. Repeated rows are scored one by one.
     Without training texts every token is certain to be unknown and scores 0.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "backoff")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    docs = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.xxhash64(F.col(id_column), F.col(text)).alias("row"),
-        F.coalesce(training, F.lit(False)).alias("learned"),
-        F.col(text).alias("text"),
-    )
-    pairs = stored(_pair_counts(docs.where("learned")), "pairs")
-    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-
-    # One more than all tokens, so that unknown words always keep a share.
-    known = words.withColumn("p", _discounts(words) * F.col("n") / (total + 1))
-    unknown = 1 - (known.agg(F.sum("p")).first()[0] or 0.0)
-    kept = _discounts(pairs) * F.col("n")
-    successors = (
-        pairs.withColumn("kept", kept)
-        .join(known.select("word", "p"), "word")
-        .groupBy("before")
-        .agg(F.sum("kept").alias("kept"), F.sum("p").alias("p_known"), F.sum("n").alias("all"), F.min("n").alias("rarest"))
-        # Where nothing was discounted, one more than all keeps a share for the rest.
-        .withColumn("all", F.col("all") + (F.col("rarest") > _DISCOUNTED).cast("int"))
-        .select(F.col("before").alias("word"), "all", ((1 - F.col("kept") / F.col("all")) / (1 - F.col("p_known"))).alias("backoff"))
-    )
-    words = stored(known.join(successors, "word"), "probabilities")
-    gain = F.log10(F.col("kept") / F.col("all") / F.col("backoff") / F.col("p"))
-    weights = stored(
-        words.select(F.col("word").alias("gram"), "n", F.log10(F.col("p") * F.col("backoff")).alias("value")).unionByName(
-            pairs.select("gram", "before", "word", kept.alias("kept"))
-            .join(words.select("word", "p"), "word")
-            .join(words.select(F.col("word").alias("before"), "all", "backoff"), "before")
-            .select("gram", F.lit(0).cast("long").alias("n"), gain.alias("value"))
-        ),
-        "weights",
-    )
-
-    count = F.coalesce("n", F.lit(0))
-    base = F.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
-    value = F.coalesce("value", F.when(F.col("is_word"), F.lit(float(np.log10(unknown)))).otherwise(0.0))
-    of_words = lambda x: F.sum(F.when(F.col("is_word"), x * F.col("times")))
-    sums = (
-        _terms(docs)
-        .join(weights, "gram", "left")
-        .groupBy("row")
-        .agg(
-            of_words(F.lit(1)).alias("n_tokens"),
-            of_words((count > 0).cast("int")).alias("n_known"),
-            of_words(base).alias("base_score"),
-            F.sum(value * F.col("times")).alias("score"),
-        )
-    )
-    # Rows with the same id and text have been added up.
-    copies = docs.groupBy("row").agg(F.count("*").alias("copies"))
-    share = lambda c: (F.col(c) / F.col("copies")).alias(c)
-    each = sums.join(copies, "row").select("row", share("n_tokens").cast("long"), share("n_known").cast("long"), share("base_score"), share("score"))
-    return (
-        docs.select("doc_id", "row", "learned")
-        .join(each, "row")
-        .select("doc_id", "learned", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
-    )
+    folder = new_run_dir(docs.sparkSession, "backoff")
+    docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("learned"), F.col(text).alias("text"))
+    texts = stored(_as_blocks(docs), f"{folder}/blocks")
+    parts = -(-(texts.agg(F.sum("n_tokens")).first()[0] or 1) // PART_TOKENS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                block = _Block(batch.slice(i, 1).to_pylist()[0])
+                for order, g in enumerate(block.grams):
+                    seen = block.learned if order < 2 else block.learned * block.has_triple
+                    yield _rows(list(block.ask(order, parts, g.digests, [np.bincount(g.of_token, seen, len(g.digests))])), _ASKED)
+
+    needed = texts.select("block", "learned", "lengths", "words", "tokens")
+    counts = stored(_add_up(needed.mapInArrow(count, _ASKED)), f"{folder}/counts")
+    model = _fit(counts, parts)
+    sums = needed.groupBy("block").cogroup(counts.drop("totals").groupBy("block")).applyInArrow(_successor_sums(model), _ASKED)
+    weights = stored(_add_up(sums), f"{folder}/contexts")
+
+    answers = counts.withColumn("of_contexts", F.lit(False)).unionByName(weights.withColumn("of_contexts", F.lit(True))).drop("totals")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    names = f"doc_id {id_type}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    scored = _score(model, _arrow_schema(docs, names))
+    return texts.drop("n_tokens").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, names)
+
+
+def _arrow_schema(docs: DataFrame, names: str) -> pa.Schema:
+    types = {"boolean": pa.bool_(), "bigint": pa.int64(), "double": pa.float64()}
+    own = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id")
+    return pa.schema([own, *(pa.field(n, types[t]) for n, t in (f.split() for f in names.split(", ")[1:]))])
 
 
 def document_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:

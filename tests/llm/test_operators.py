@@ -1,6 +1,6 @@
 """Corpus operators on small tables against plain Python. All texts are made up."""
 
-import itertools
+import functools
 import math
 import os
 import random
@@ -72,17 +72,65 @@ def test_one_of_repeated_rows_stays(spark):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[0], rows[3], *rows[5:]])
 
 
-def test_probabilities_of_all_texts_sum_to_one(spark):
-    """All texts of up to six words, one of them unknown to the model, and the
-    rest by how much less likely each further word makes them."""
-    train = ["a b a c", "a b b", "c a", "b", "a b a", "b a b c"]
-    asked = [" ".join(t) for n in range(7) for t in itertools.product(["a", "b", "c", "new"], repeat=n)]
-    rows = [*enumerate(train), *((100 + i, t) for i, t in enumerate(asked))]
-    mass = np.zeros(7)
-    for r in backoff.score_texts(table(spark, rows), F.col("doc_id") < 100).where("doc_id >= 100").collect():
-        mass[r.n_tokens - 1] += 10**r.score
-    ratio = mass[6] / mass[5]
-    assert math.isclose(mass.sum() + mass[6] * ratio / (1 - ratio), 1, abs_tol=1e-4)
+def plain_backoff(train):
+    """The probability of a word after up to two others, by plain recursion. None
+    is the end of a text, which also stands before its first word."""
+    counts, successors = [Counter() for _ in range(3)], {}
+    for text in train:
+        tokens = [None, *text.split(), None]
+        for i in range(1, len(tokens)):
+            for order in range(min(i, 2) + 1):
+                counts[order][tuple(tokens[i - order : i + 1])] += 1
+    least = (1, 1, 2)
+    for order in (1, 2):
+        for gram, n in counts[order].items():
+            if n >= least[order]:
+                successors.setdefault(gram[:-1], []).append(gram[-1])
+
+    def discounts(order):
+        of = Counter(counts[order].values())
+        rest = 6 * of[6] / max(of[1], 1)
+        good_turing = {r: ((r + 1) * of[r + 1] / max(r * of[r], 1) - rest) / (1 - rest) if rest < 1 else 0 for r in range(1, 6)}
+        return good_turing if all(0 < d < 1 for d in good_turing.values()) else {r: 1 - 0.5 / r for r in range(1, 6)}
+
+    discount = [discounts(order) for order in range(3)]
+    kept = lambda gram: counts[len(gram) - 1][gram] * discount[len(gram) - 1].get(counts[len(gram) - 1][gram], 1)
+    total = sum(counts[0].values()) + 1
+    unknown = 1 - sum(kept(g) for g in counts[0]) / total
+
+    @functools.cache
+    def backoff(context):
+        known, all_ = successors.get(context, []), counts[len(context) - 1][context] + 0.5
+        return (1 - sum(kept((*context, w)) for w in known) / all_) / (1 - sum(p(w, context[1:]) for w in known))
+
+    @functools.cache
+    def p(word, context):
+        if not context:
+            return kept((word,)) / total if counts[0][(word,)] else unknown
+        if counts[len(context)][(*context, word)] >= least[len(context)]:
+            return kept((*context, word)) / (counts[len(context) - 1][context] + 0.5)
+        return backoff(context) * p(word, context[1:])
+
+    return p, discount
+
+
+@pytest.mark.parametrize(("size", "texts"), [(3, 6), (400, 500)])
+def test_scores_equal_plain_backoff(spark, monkeypatch, size, texts):
+    monkeypatch.setattr(backoff, "PART_TOKENS", 900)
+    rng = random.Random(size)
+    text = lambda: " ".join(f"w{int(size ** rng.random()) - 1}" for _ in range(rng.randrange(25)))
+    rows = [(i, text()) for i in range(texts)] + [(1000 + i, text() + rng.choice(["", " new", " new new w0"])) for i in range(60)]
+    p, discount = plain_backoff([t for i, t in rows if i < 1000])
+    if size == 400:
+        assert discount[0][1] != 0.5 or discount[1][1] != 0.5  # Good-Turing discounts are in use
+    vocabulary = [None, "new", *{w for i, t in rows if i < 1000 for w in t.split()}]
+    for context in [(), (None,), ("w0",), ("new",), (None, "w0"), ("w0", "w1"), ("w1", "w0"), ("new", "w0"), ("w0", "new")]:
+        assert math.isclose(sum(p(w, context) for w in vocabulary), 1, rel_tol=1e-9)
+    got = {r.doc_id: r.score for r in backoff.score_texts(table(spark, rows), F.col("doc_id") < 1000).collect()}
+    for i, t in rows:
+        tokens = [None, *t.split(), None]
+        want = sum(math.log10(p(w, tuple(tokens[max(0, j - 2) : j]))) for j, w in enumerate(tokens) if j)
+        assert math.isclose(got[i], want, rel_tol=1e-9), (i, t)
 
 
 def test_backoff_counts_and_odd_texts(spark):
