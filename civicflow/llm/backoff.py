@@ -33,15 +33,15 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.labelled import held_out
 from civicflow.llm.stages import stored
-from civicflow.llm.words import NON_SPACE, blocks, grams, hashed_words
+from civicflow.llm.words import NON_SPACE, blocks, hashed_words, mix
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
 
 ORDERS = 3
 LEAST = (1, 1, 2)  # occurrences from which n-grams of 1, 2 and 3 words are known
 NEW_WORDS = 0.5  # what new words add to the count of each context
-BLOCK_BYTES = 8 << 20
-PART_TOKENS = 1 << 21  # tokens of the corpus per part
+BLOCK_BYTES = 4 << 20
+PART_TOKENS = 1 << 20  # tokens of the corpus per part
 
 _END = np.uint64(1)  # digest of the end of a text, which also stands before its first word
 _DISCOUNTED = 5  # counts up to this are discounted
@@ -61,6 +61,20 @@ def _unpack(data: bytes, dtype: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
 
 
+def _distinct(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct digests, the first place of each, and which one stands at
+    each place. Faster than asking numpy for the places too."""
+    found, of = np.unique(digests, return_inverse=True)
+    at = np.empty(len(found), np.int64)
+    at[of[::-1]] = np.arange(len(of))[::-1]  # of repeated places the last one written stays
+    return found, at, of
+
+
+def _longer(before: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Digests of n-grams, from those of two parts of them."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + last)
+
+
 def _rows(rows: list[tuple], names: str) -> pa.RecordBatch:
     """Rows of the columns that a Spark schema such as ``_ASKED`` names."""
     types = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}
@@ -115,14 +129,14 @@ class _Block:
         # The token before; before the first of a text stands an end.
         self.before = np.concatenate([tokens[:1], tokens[:-1]])
         self.before[self.starts] = np.searchsorted(words, _END)
-        pairs = grams(np.stack([words[self.before], words[tokens]], 1).ravel(), 2)[::2]
+        pairs = _longer(words[self.before], words[tokens])
         # First tokens have no triple; a digest of their pair stands in its place.
-        triples = grams(np.stack([np.concatenate([pairs[:1], pairs[:-1]]), pairs], 1).ravel(), 2)[::2]
+        triples = _longer(np.concatenate([pairs[:1], pairs[:-1]]), pairs)
         self.has_triple = np.ones(len(tokens), bool)
         self.has_triple[self.starts] = False
         triples[self.starts] = pairs[self.starts]
         for found in (pairs, triples):
-            self.grams.append(_Grams(*np.unique(found, return_index=True, return_inverse=True)))
+            self.grams.append(_Grams(*_distinct(found)))
 
     def ask(self, order: int, parts: int, digests: np.ndarray, amounts: list[np.ndarray]) -> Iterator[tuple]:
         """Rows that ask for sums of ``amounts`` for sorted ``digests``."""
@@ -149,7 +163,7 @@ def _add_up(asked: DataFrame) -> DataFrame:
         digests = [np.cumsum(_unpack(r["digests"], np.uint64), dtype=np.uint64) for r in rows]
         amounts = [_unpack(r["amounts"], np.float64).reshape(-1, len(d)) for r, d in zip(rows, digests, strict=True)]
         ends = np.cumsum([len(d) for d in digests])
-        found, at, of = np.unique(np.concatenate(digests), return_index=True, return_inverse=True)
+        found, at, of = _distinct(np.concatenate(digests))
         sums = np.stack([np.bincount(of, x, len(found)) for x in np.concatenate(amounts, 1)])
         first = np.zeros(len(of), bool)
         first[at] = True
