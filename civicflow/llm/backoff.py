@@ -17,7 +17,9 @@ distinct n-grams once. The n-grams are dealt by digest over many parts; a part
 adds up what all blocks bring for an n-gram and answers each block in the order in
 which it asked, so an answer needs no digest. First the blocks bring counts, then
 the sums that back-off weights consist of. An n-gram takes one place per block,
-however often it occurs, so no part gets long because of a frequent one.
+however often it occurs, so no part gets long because of a frequent one. Digests
+of pairs and triples are just so long that, at any size of the corpus, at most one
+in a million shares its count with another; words have full ones.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,7 @@ LEAST = (1, 1, 2)  # occurrences from which n-grams of 1, 2 and 3 words are know
 NEW_WORDS = 0.5  # what new words add to the count of each context
 BLOCK_BYTES = 4 << 20
 PART_TOKENS = 1 << 20  # tokens of the corpus per part
+SPARE_BITS = 20  # digests of n-grams are this much longer than it takes to number all tokens
 
 _END = np.uint64(1)  # digest of the end of a text, which also stands before its first word
 _DISCOUNTED = 5  # counts up to this are discounted
@@ -51,14 +55,15 @@ _ANSWERED = "part int, block bigint, sums binary, first binary, totals array<big
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Numbers byte by byte: all lowest bytes, then all second ones and so on.
-    Their many zeros then stand together and compress well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Compressed numbers: all lowest bytes, then all second ones and so on, so
+    that the many zeros of the high ones stand together."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def _unpack(data: bytes, dtype: type) -> np.ndarray:
     size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(dtype).ravel()
+    found = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(found.reshape(size, -1).T).view(dtype).ravel()
 
 
 def _distinct(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,53 +143,66 @@ class _Block:
         for found in (pairs, triples):
             self.grams.append(_Grams(*_distinct(found)))
 
-    def ask(self, order: int, parts: int, digests: np.ndarray, amounts: list[np.ndarray]) -> Iterator[tuple]:
-        """Rows that ask for sums of ``amounts`` for sorted ``digests``."""
+    def ask(self, order: int, parts: int, digests: np.ndarray, amounts: np.ndarray, bits: int = 64) -> Iterator[tuple]:
+        """Rows that ask for sums of ``amounts``, one row per kind, for the first
+        ``bits`` of sorted ``digests``."""
         part = _part(digests, parts)
+        digests = digests >> np.uint64(64 - bits)
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(digests)]
         for a, b in zip(cuts, cuts[1:]):
             if a < b:
                 steps = np.diff(digests[a:b], prepend=np.uint64(0))
-                yield order * parts + int(part[a]), self.id, _pack(steps), _pack(np.concatenate([x[a:b] for x in amounts]).astype(np.float64))
+                yield order * parts + int(part[a]), self.id, _pack(steps), _pack(amounts[:, a:b].ravel())
 
 
 def _part(digests: np.ndarray, parts: int) -> np.ndarray:
     return (digests >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
 
-def _add_up(asked: DataFrame) -> DataFrame:
-    """Answers each block with the sums over all blocks, in the order in which it
-    asked, and tells it for which n-grams it is the first. ``totals``, once per
-    part: n-grams that occur, all their occurrences, and how many occur once,
-    twice and so on."""
+def _bits(tokens: int) -> int:
+    return min(64, tokens.bit_length() + SPARE_BITS)
+
+
+def _backoff(sums: np.ndarray) -> np.ndarray:
+    """Back-off weights from what known successors take of a context's
+    probability, and what they have after the shorter context."""
+    return ((1 - sums[0]) / (1 - sums[1])).astype(np.float32)
+
+
+def _add_up(asked: DataFrame, of_contexts: bool = False) -> DataFrame:
+    """Answers each block with the counts over all blocks, or with the back-off
+    weights that all blocks' sums make, in the order in which it asked. ``first``
+    tells for which n-grams it is the first block. ``totals``, once per part:
+    n-grams that occur, all their occurrences, and how many occur once, twice and
+    so on."""
 
     def answer(part: tuple, rows: pa.Table) -> pa.Table:
         rows = sorted(rows.to_pylist(), key=lambda r: r["block"])
         digests = [np.cumsum(_unpack(r["digests"], np.uint64), dtype=np.uint64) for r in rows]
-        amounts = [_unpack(r["amounts"], np.float64).reshape(-1, len(d)) for r, d in zip(rows, digests, strict=True)]
+        amounts = [_unpack(r["amounts"], np.float64 if of_contexts else np.int64).reshape(-1, len(d)) for r, d in zip(rows, digests, strict=True)]
         ends = np.cumsum([len(d) for d in digests])
         found, at, of = _distinct(np.concatenate(digests))
         sums = np.stack([np.bincount(of, x, len(found)) for x in np.concatenate(amounts, 1)])
         first = np.zeros(len(of), bool)
         first[at] = True
         n = sums[0].astype(np.int64)
+        answers = _backoff(sums) if of_contexts else n
         totals = [int((n > 0).sum()), int(n.sum()), *(int((n == r).sum()) for r in range(1, _DISCOUNTED + 2))]
         out = []
         for r, a, b in zip(rows, [0, *ends[:-1]], ends, strict=True):
-            out.append((r["part"], r["block"], _pack(sums[:, of[a:b]].ravel()), np.packbits(first[a:b]).tobytes(), None if out else totals))
+            out.append((r["part"], r["block"], _pack(answers[of[a:b]]), np.packbits(first[a:b]).tobytes(), None if out else totals))
         return pa.Table.from_batches([_rows(out, _ANSWERED)])
 
     return asked.groupBy("part").applyInArrow(answer, _ANSWERED)
 
 
-def _read_answers(answers: list[dict], order: int, parts: int, n: int, kinds: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The sums for all ``n`` n-grams that a block asked for, and which it is first for."""
+def _read_answers(answers: list[dict], order: int, parts: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The answers for all n-grams of one length that a block asked for, and
+    which of them it is first for."""
     own = sorted((a for a in answers if a["part"] // parts == order), key=lambda a: a["part"])
-    sums = [_unpack(a["sums"], np.float64).reshape(kinds, -1) for a in own]
-    first = [np.unpackbits(np.frombuffer(a["first"], np.uint8), count=s.shape[1]).astype(bool) for a, s in zip(own, sums, strict=True)]
-    out = np.concatenate([np.zeros((kinds, 0)), *sums], 1), np.concatenate([np.zeros(0, bool), *first])
-    assert len(out[1]) == n
-    return out
+    found = [_unpack(a["sums"], dtype) for a in own]
+    first = [np.unpackbits(np.frombuffer(a["first"], np.uint8), count=len(f)).astype(bool) for a, f in zip(own, found, strict=True)]
+    return np.concatenate([np.zeros(0, dtype), *found]), np.concatenate([np.zeros(0, bool), *first])
 
 
 # -------------------------------------------------------------------- model
@@ -246,13 +264,13 @@ def _contexts(block: _Block, counts: list[np.ndarray]) -> list[tuple[np.ndarray,
 
 
 def _counts(block: _Block, answers: list[dict], parts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    found = [_read_answers(answers, order, parts, len(g.digests)) for order, g in enumerate(block.grams)]
-    return [sums[0] for sums, _ in found], [first for _, first in found]
+    found = [_read_answers(answers, order, parts, np.int64) for order in range(len(block.grams))]
+    return [n for n, _ in found], [first for _, first in found]
 
 
 def _successor_sums(model: _Model):
-    """Asks, for each context of a block, for the discounted counts of all its
-    known successors and for their probabilities after the shorter context."""
+    """Asks for the back-off weight of each context of a block, and brings the
+    shares of the known successors that the block is first for."""
 
     def ask(rows: pa.Table, answers: pa.Table) -> pa.Table:
         out = []
@@ -265,9 +283,9 @@ def _successor_sums(model: _Model):
                 # The first block that holds an n-gram brings its share.
                 new = np.flatnonzero(first[order] & (counts[order] >= LEAST[order]) & (of_token[own.at] >= 0))
                 context, at = of_token[own.at[new]], own.at[new]
-                kept = model.discounted(order, counts[order][new])
-                amounts = [np.bincount(context, x, len(contexts)) for x in (kept, lower[at])]
-                out += block.ask(order, model.parts, block.grams[order - 1].digests[contexts], amounts)
+                share = model.discounted(order, counts[order][new]) / (n + NEW_WORDS)[context]
+                amounts = np.stack([np.bincount(context, x, len(contexts)) for x in (share, lower[at])]).astype(np.float64)
+                out += block.ask(order, model.parts, block.grams[order - 1].digests[contexts], amounts, _bits(model.tokens))
                 # A known triple ends in a known pair, which needs no backing off.
                 lower = model.discounted(order, counts[order])[own.of_token] / np.append(n + NEW_WORDS, 1.0)[of_token]
         return pa.Table.from_batches([_rows(out, _ASKED)])
@@ -284,12 +302,11 @@ def _score(model: _Model, schema: pa.Schema):
             counts, _ = _counts(block, [a for a in answers if not a["of_contexts"]], model.parts)
             n = counts[0][block.grams[0].of_token]
             p = model.of_words(n)
-            for order, (contexts, of_context, of_token) in enumerate(_contexts(block, counts), 1):
-                sums, _ = _read_answers([a for a in answers if a["of_contexts"]], order, model.parts, len(contexts), 2)
-                whole = of_context + NEW_WORDS
-                backoff = np.append((1 - sums[0] / whole) / (1 - sums[1]), 1.0)  # the last: no context
+            for order, (_, of_context, of_token) in enumerate(_contexts(block, counts), 1):
+                backoff, _ = _read_answers([a for a in answers if a["of_contexts"]], order, model.parts, np.float32)
+                backoff = np.append(backoff.astype(np.float64), 1.0)  # the last: no context
                 known = model.discounted(order, counts[order])[block.grams[order].of_token] * (of_token >= 0)
-                p = np.where(known > 0, known / np.append(whole, 1.0)[of_token], backoff[of_token] * p)
+                p = np.where(known > 0, known / np.append(of_context + NEW_WORDS, 1.0)[of_token], backoff[of_token] * p)
             base = np.log10((n + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
             add = lambda x: np.add.reduceat(x, block.starts)
             ids = rows.column("doc_id").slice(i, 1).combine_chunks().flatten()
@@ -316,7 +333,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     folder = new_run_dir(docs.sparkSession, "backoff")
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("learned"), F.col(text).alias("text"))
     texts = stored(_as_blocks(docs), f"{folder}/blocks")
-    parts = -(-(texts.agg(F.sum("n_tokens")).first()[0] or 1) // PART_TOKENS)
+    tokens = texts.agg(F.sum("n_tokens")).first()[0] or 1
+    parts = -(-tokens // PART_TOKENS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -324,13 +342,14 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 block = _Block(batch.slice(i, 1).to_pylist()[0])
                 for order, g in enumerate(block.grams):
                     seen = block.learned if order < 2 else block.learned * block.has_triple
-                    yield _rows(list(block.ask(order, parts, g.digests, [np.bincount(g.of_token, seen, len(g.digests))])), _ASKED)
+                    times = np.bincount(g.of_token, seen, len(g.digests)).astype(np.int64)
+                    yield _rows(list(block.ask(order, parts, g.digests, times[None], _bits(tokens) if order else 64)), _ASKED)
 
     needed = texts.select("block", "learned", "lengths", "words", "tokens")
     counts = stored(_add_up(needed.mapInArrow(count, _ASKED)), f"{folder}/counts")
     model = _fit(counts, parts)
     sums = needed.groupBy("block").cogroup(counts.drop("totals").groupBy("block")).applyInArrow(_successor_sums(model), _ASKED)
-    weights = stored(_add_up(sums), f"{folder}/contexts")
+    weights = stored(_add_up(sums, of_contexts=True), f"{folder}/contexts")
 
     answers = counts.withColumn("of_contexts", F.lit(False)).unionByName(weights.withColumn("of_contexts", F.lit(True))).drop("totals")
     id_type = docs.schema["doc_id"].dataType.simpleString()

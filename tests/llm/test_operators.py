@@ -130,7 +130,7 @@ def test_scores_equal_plain_backoff(spark, monkeypatch, size, texts):
     for i, t in rows:
         tokens = [None, *t.split(), None]
         want = sum(math.log10(p(w, tuple(tokens[max(0, j - 2) : j]))) for j, w in enumerate(tokens) if j)
-        assert math.isclose(got[i], want, rel_tol=1e-9), (i, t)
+        assert math.isclose(got[i], want, rel_tol=1e-6), (i, t)  # back-off weights have seven digits
 
 
 def test_backoff_counts_and_odd_texts(spark):
