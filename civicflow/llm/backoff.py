@@ -101,7 +101,7 @@ def _as_blocks(docs: DataFrame) -> DataFrame:
             words, tokens = np.unique(np.insert(digests, first[1:], _END), return_inverse=True)
             ids = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts.column("doc_id"))
             learned = texts.column("learned").to_numpy(zero_copy_only=False).astype(np.uint8)
-            packed = [learned.tobytes(), _pack(np.diff(first) + 1), _pack(words), _pack(tokens.astype(np.uint32))]
+            packed = [learned.tobytes(), _pack(np.diff(first) + 1), _pack(np.diff(words, prepend=np.uint64(0))), _pack(tokens.astype(np.uint32))]
             block = int.from_bytes(os.urandom(8), "little", signed=True)
             columns = [pa.array([block]), pa.array([len(tokens)], pa.int64()), ids, *(pa.array([p], pa.binary()) for p in packed)]
             yield pa.RecordBatch.from_arrays(columns, ["block", "n_tokens", "doc_id", "learned", "lengths", "words", "tokens"])
@@ -127,7 +127,7 @@ class _Block:
         self.lengths = _unpack(row["lengths"], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.learned = np.repeat(np.frombuffer(row["learned"], np.uint8), self.lengths)
-        words, tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32).astype(np.int64)
+        words, tokens = np.cumsum(_unpack(row["words"], np.uint64), dtype=np.uint64), _unpack(row["tokens"], np.uint32).astype(np.int64)
         at = np.zeros(len(words), np.int64)
         at[tokens] = np.arange(len(tokens))
         self.grams = [_Grams(words, at, tokens)]
@@ -250,17 +250,25 @@ def _fit(answers: DataFrame, parts: int) -> _Model:
     return _Model(parts, tokens, distinct, kept, 1 - (tokens - taken) / (tokens + 1))
 
 
-def _contexts(block: _Block, counts: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For pairs and for triples: the distinct contexts that can have known
-    successors, as indexes of shorter n-grams, their counts, and the context of
-    each token (-1 without one)."""
-    words, pairs, _ = block.grams
-    can = np.flatnonzero(counts[1] >= LEAST[2])
-    place = np.full(len(pairs.digests), -1)
-    place[can] = np.arange(len(can))
-    last = np.concatenate([pairs.of_token[:1], pairs.of_token[:-1]])
-    of_token = np.where(block.has_triple, place[last], -1)
-    return [(np.arange(len(words.digests)), counts[0], block.before), (can, counts[1][can], of_token)]
+def _contexts(block: _Block, counts: list[np.ndarray], first: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of n-grams of one length, as places among the shorter ones:
+    those that the block has to ask for, the one of each token (-1 without one), and
+    where each stands among those asked for (-1 for the others).
+
+    A block asks where it holds an unknown successor, which needs the back-off
+    weight, or is the first with a known one, which belongs in its sums. A context
+    too rare for known successors has the weight 1."""
+    own, shorter = block.grams[order], block.grams[order - 1]
+    if order == 1:
+        of_token = block.before
+    else:
+        of_token = np.where(block.has_triple, np.concatenate([shorter.of_token[:1], shorter.of_token[:-1]]), -1)
+    of_gram = of_token[own.at]
+    matters = (of_gram >= 0) & (first[order] | (counts[order] < LEAST[order])) & (counts[order - 1][of_gram] >= LEAST[order])
+    asked = np.unique(of_gram[matters])
+    place = np.full(len(shorter.digests) + 1, -1)
+    place[asked] = np.arange(len(asked))
+    return asked, of_token, place
 
 
 def _counts(block: _Block, answers: list[dict], parts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -278,16 +286,16 @@ def _successor_sums(model: _Model):
             block = _Block(row)
             counts, first = _counts(block, answers.to_pylist(), model.parts)
             lower = model.of_words(counts[0])[block.grams[0].of_token]
-            for order, (contexts, n, of_token) in enumerate(_contexts(block, counts), 1):
+            for order in range(1, ORDERS):
                 own = block.grams[order]
+                asked, of_token, place = _contexts(block, counts, first, order)
+                whole = counts[order - 1][of_token] + NEW_WORDS
+                p = model.discounted(order, counts[order])[own.of_token] / whole
                 # The first block that holds an n-gram brings its share.
-                new = np.flatnonzero(first[order] & (counts[order] >= LEAST[order]) & (of_token[own.at] >= 0))
-                context, at = of_token[own.at[new]], own.at[new]
-                share = model.discounted(order, counts[order][new]) / (n + NEW_WORDS)[context]
-                amounts = np.stack([np.bincount(context, x, len(contexts)) for x in (share, lower[at])]).astype(np.float64)
-                out += block.ask(order, model.parts, block.grams[order - 1].digests[contexts], amounts, _bits(model.tokens))
-                # A known triple ends in a known pair, which needs no backing off.
-                lower = model.discounted(order, counts[order])[own.of_token] / np.append(n + NEW_WORDS, 1.0)[of_token]
+                new = own.at[first[order] & (counts[order] >= LEAST[order]) & (of_token[own.at] >= 0)]
+                amounts = np.stack([np.bincount(place[of_token[new]], x[new], len(asked)) for x in (p, lower)]).astype(np.float64)
+                out += block.ask(order, model.parts, block.grams[order - 1].digests[asked], amounts, _bits(model.tokens))
+                lower = p  # a known triple ends in a known pair, which needs no backing off
         return pa.Table.from_batches([_rows(out, _ASKED)])
 
     return ask
@@ -299,14 +307,15 @@ def _score(model: _Model, schema: pa.Schema):
         answers = answers.to_pylist()
         for i, row in enumerate(rows.drop_columns(["doc_id"]).to_pylist()):
             block = _Block(row)
-            counts, _ = _counts(block, [a for a in answers if not a["of_contexts"]], model.parts)
+            counts, first = _counts(block, [a for a in answers if not a["of_contexts"]], model.parts)
             n = counts[0][block.grams[0].of_token]
             p = model.of_words(n)
-            for order, (_, of_context, of_token) in enumerate(_contexts(block, counts), 1):
+            for order in range(1, ORDERS):
+                _, of_token, place = _contexts(block, counts, first, order)
                 backoff, _ = _read_answers([a for a in answers if a["of_contexts"]], order, model.parts, np.float32)
-                backoff = np.append(backoff.astype(np.float64), 1.0)  # the last: no context
+                backoff = np.append(backoff.astype(np.float64), 1.0)  # the last: not asked for
                 known = model.discounted(order, counts[order])[block.grams[order].of_token] * (of_token >= 0)
-                p = np.where(known > 0, known / np.append(of_context + NEW_WORDS, 1.0)[of_token], backoff[of_token] * p)
+                p = np.where(known > 0, known / (counts[order - 1][of_token] + NEW_WORDS), backoff[place[of_token]] * p)
             base = np.log10((n + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
             add = lambda x: np.add.reduceat(x, block.starts)
             ids = rows.column("doc_id").slice(i, 1).combine_chunks().flatten()
