@@ -49,6 +49,7 @@ SPARE_BITS = 20  # digests of n-grams are this much longer than it takes to numb
 
 _END = np.uint64(1)  # digest of the end of a text, which also stands before its first word
 _DISCOUNTED = 5  # counts up to this are discounted
+_LEAST_SHARE = 1e-12
 
 _ASKED = "part int, block bigint, digests binary, amounts binary"
 _ANSWERED = "part int, block bigint, sums binary, first binary, totals array<bigint>"
@@ -142,6 +143,9 @@ class _Block:
         triples[self.starts] = pairs[self.starts]
         for found in (pairs, triples):
             self.grams.append(_Grams(*_distinct(found)))
+        last = self.grams[1].of_token
+        # What stands before each token, as places among the shorter n-grams; -1 for nothing.
+        self.contexts = [None, self.before, np.where(self.has_triple, np.concatenate([last[:1], last[:-1]]), -1)]
 
     def ask(self, order: int, parts: int, digests: np.ndarray, amounts: np.ndarray, bits: int = 64) -> Iterator[tuple]:
         """Rows that ask for sums of ``amounts``, one row per kind, for the first
@@ -159,14 +163,11 @@ def _part(digests: np.ndarray, parts: int) -> np.ndarray:
     return (digests >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
 
-def _bits(tokens: int) -> int:
-    return min(64, tokens.bit_length() + SPARE_BITS)
-
-
 def _backoff(sums: np.ndarray) -> np.ndarray:
     """Back-off weights from what known successors take of a context's
-    probability, and what they have after the shorter context."""
-    return ((1 - sums[0]) / (1 - sums[1])).astype(np.float32)
+    probability, and what they have after the shorter context. Either is below
+    one, unless n-grams share a digest."""
+    return (np.maximum(1 - sums[0], _LEAST_SHARE) / np.maximum(1 - sums[1], _LEAST_SHARE)).astype(np.float32)
 
 
 def _add_up(asked: DataFrame, of_contexts: bool = False) -> DataFrame:
@@ -225,6 +226,7 @@ class _Model:
     """What holds for the whole corpus."""
 
     parts: int
+    bits: int  # of digests
     tokens: int
     distinct: int
     kept: list[np.ndarray]  # per length of n-grams
@@ -239,7 +241,7 @@ class _Model:
         return np.where(n > 0, self.discounted(0, n) / (self.tokens + 1), self.unknown)
 
 
-def _fit(answers: DataFrame, parts: int) -> _Model:
+def _fit(answers: DataFrame, parts: int, bits: int) -> _Model:
     """Adds up the totals of all parts: eight numbers for each length."""
     of_order = answers.where("totals is not null").groupBy(F.floor(F.col("part") / parts).alias("order"))
     sums = {r[0]: list(r[1:]) for r in of_order.agg(*(F.sum(F.col("totals")[i]) for i in range(_DISCOUNTED + 3))).collect()}
@@ -247,7 +249,7 @@ def _fit(answers: DataFrame, parts: int) -> _Model:
     kept = [_kept(s[2:]) for s in sums]
     distinct, tokens, *of = sums[0]
     taken = sum((1 - kept[0][r]) * r * of[r - 1] for r in range(1, _DISCOUNTED + 1))
-    return _Model(parts, tokens, distinct, kept, 1 - (tokens - taken) / (tokens + 1))
+    return _Model(parts, bits, tokens, distinct, kept, 1 - (tokens - taken) / (tokens + 1))
 
 
 def _contexts(block: _Block, counts: list[np.ndarray], first: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -259,10 +261,7 @@ def _contexts(block: _Block, counts: list[np.ndarray], first: list[np.ndarray],
     weight, or is the first with a known one, which belongs in its sums. A context
     too rare for known successors has the weight 1."""
     own, shorter = block.grams[order], block.grams[order - 1]
-    if order == 1:
-        of_token = block.before
-    else:
-        of_token = np.where(block.has_triple, np.concatenate([shorter.of_token[:1], shorter.of_token[:-1]]), -1)
+    of_token = block.contexts[order]
     of_gram = of_token[own.at]
     matters = (of_gram >= 0) & (first[order] | (counts[order] < LEAST[order])) & (counts[order - 1][of_gram] >= LEAST[order])
     asked = np.unique(of_gram[matters])
@@ -273,7 +272,13 @@ def _contexts(block: _Block, counts: list[np.ndarray], first: list[np.ndarray],
 
 def _counts(block: _Block, answers: list[dict], parts: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     found = [_read_answers(answers, order, parts, np.int64) for order in range(len(block.grams))]
-    return [n for n, _ in found], [first for _, first in found]
+    counts = [n for n, _ in found]
+    for order in range(1, ORDERS):
+        # Two n-grams that share a digest can seem more frequent than their parts.
+        at, shorter = block.grams[order].at, counts[order - 1]
+        parts_of = shorter[block.contexts[order][at]], shorter[block.grams[order - 1].of_token[at]]
+        counts[order] = np.minimum(counts[order], np.minimum(*parts_of))
+    return counts, [first for _, first in found]
 
 
 def _successor_sums(model: _Model):
@@ -294,7 +299,7 @@ def _successor_sums(model: _Model):
                 # The first block that holds an n-gram brings its share.
                 new = own.at[first[order] & (counts[order] >= LEAST[order]) & (of_token[own.at] >= 0)]
                 amounts = np.stack([np.bincount(place[of_token[new]], x[new], len(asked)) for x in (p, lower)]).astype(np.float64)
-                out += block.ask(order, model.parts, block.grams[order - 1].digests[asked], amounts, _bits(model.tokens))
+                out += block.ask(order, model.parts, block.grams[order - 1].digests[asked], amounts, model.bits)
                 lower = p  # a known triple ends in a known pair, which needs no backing off
         return pa.Table.from_batches([_rows(out, _ASKED)])
 
@@ -343,7 +348,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(training, F.lit(False)).alias("learned"), F.col(text).alias("text"))
     texts = stored(_as_blocks(docs), f"{folder}/blocks")
     tokens = texts.agg(F.sum("n_tokens")).first()[0] or 1
-    parts = -(-tokens // PART_TOKENS)
+    parts, bits = -(-tokens // PART_TOKENS), min(64, tokens.bit_length() + SPARE_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -352,11 +357,11 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 for order, g in enumerate(block.grams):
                     seen = block.learned if order < 2 else block.learned * block.has_triple
                     times = np.bincount(g.of_token, seen, len(g.digests)).astype(np.int64)
-                    yield _rows(list(block.ask(order, parts, g.digests, times[None], _bits(tokens) if order else 64)), _ASKED)
+                    yield _rows(list(block.ask(order, parts, g.digests, times[None], bits if order else 64)), _ASKED)
 
     needed = texts.select("block", "learned", "lengths", "words", "tokens")
     counts = stored(_add_up(needed.mapInArrow(count, _ASKED)), f"{folder}/counts")
-    model = _fit(counts, parts)
+    model = _fit(counts, parts, bits)
     sums = needed.groupBy("block").cogroup(counts.drop("totals").groupBy("block")).applyInArrow(_successor_sums(model), _ASKED)
     weights = stored(_add_up(sums, of_contexts=True), f"{folder}/contexts")
 

@@ -133,6 +133,15 @@ def test_scores_equal_plain_backoff(spark, monkeypatch, size, texts):
         assert math.isclose(got[i], want, rel_tol=1e-6), (i, t)  # back-off weights have seven digits
 
 
+def test_backoff_with_many_shared_digests(spark, monkeypatch):
+    """With far too short digests scores stay finite and counts of words exact."""
+    monkeypatch.setattr(backoff, "SPARE_BITS", 0)
+    rng = random.Random(9)
+    rows = [(i, words(rng, 60)) for i in range(100)]
+    for r in backoff.score_texts(table(spark, rows), F.col("doc_id") < 80).collect():
+        assert r.n_tokens == 61 and r.train_tokens == 80 * 61 and -400 < r.score < 0
+
+
 def test_backoff_counts_and_odd_texts(spark):
     rows = [*ODD, (1, "A b a"), (1, "A b a"), (2, "b Q")]
     out = backoff.score_texts(table(spark, rows), F.col("doc_id") == 1)
