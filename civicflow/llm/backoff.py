@@ -7,9 +7,9 @@ their probability after the context without its first word:
     P(w | a b) = d(n(a b w)) n(a b w) / (n(a b) + 0.5)    if the n-gram is known
                = backoff(a b) P(w | b)                    if it isn't
 
-and likewise from P(w | b) to P(w). ``backoff`` is computed from exact sums over
-the known successors, so the probabilities after every context sum to one. The
-half keeps a share for new words where nothing was discounted. Pairs are known
+and likewise from P(w | b) to P(w). ``backoff`` is computed from sums over all
+known successors, each block's part of them kept to seven digits, so the
+probabilities after every context sum to one. The half keeps a share for new words where nothing was discounted. Pairs are known
 from one occurrence on, triples from two.
 
 Texts are scored in blocks of some megabytes. A block asks for each of its
@@ -43,7 +43,7 @@ from civicflow.sources.tables import read_table
 ORDERS = 3
 LEAST = (1, 1, 2)  # occurrences from which n-grams of 1, 2 and 3 words are known
 NEW_WORDS = 0.5  # what new words add to the count of each context
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 6 << 20
 PART_TOKENS = 1 << 20  # tokens of the corpus per part
 SPARE_BITS = 20  # digests of n-grams are this much longer than it takes to number all tokens
 
@@ -180,7 +180,7 @@ def _add_up(asked: DataFrame, of_contexts: bool = False) -> DataFrame:
     def answer(part: tuple, rows: pa.Table) -> pa.Table:
         rows = sorted(rows.to_pylist(), key=lambda r: r["block"])
         digests = [np.cumsum(_unpack(r["digests"], np.uint64), dtype=np.uint64) for r in rows]
-        amounts = [_unpack(r["amounts"], np.float64 if of_contexts else np.int64).reshape(-1, len(d)) for r, d in zip(rows, digests, strict=True)]
+        amounts = [_unpack(r["amounts"], np.float32 if of_contexts else np.int64).reshape(-1, len(d)) for r, d in zip(rows, digests, strict=True)]
         ends = np.cumsum([len(d) for d in digests])
         found, at, of = _distinct(np.concatenate(digests))
         sums = np.stack([np.bincount(of, x, len(found)) for x in np.concatenate(amounts, 1)])
@@ -298,7 +298,7 @@ def _successor_sums(model: _Model):
                 p = model.discounted(order, counts[order])[own.of_token] / whole
                 # The first block that holds an n-gram brings its share.
                 new = own.at[first[order] & (counts[order] >= LEAST[order]) & (of_token[own.at] >= 0)]
-                amounts = np.stack([np.bincount(place[of_token[new]], x[new], len(asked)) for x in (p, lower)]).astype(np.float64)
+                amounts = np.stack([np.bincount(place[of_token[new]], x[new], len(asked)) for x in (p, lower)]).astype(np.float32)
                 out += block.ask(order, model.parts, block.grams[order - 1].digests[asked], amounts, model.bits)
                 lower = p  # a known triple ends in a known pair, which needs no backing off
         return pa.Table.from_batches([_rows(out, _ASKED)])
