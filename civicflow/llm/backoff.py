@@ -9,8 +9,9 @@ their probability after the context without its first word:
 
 and likewise from P(w | b) to P(w). ``backoff`` is computed from sums over all
 known successors, each block's part of them kept to seven digits, so the
-probabilities after every context sum to one. The half keeps a share for new words where nothing was discounted. Pairs are known
-from one occurrence on, triples from two.
+probabilities after every context sum to one. The half keeps a share for new words
+where nothing was discounted. Pairs are known from one occurrence on, triples from
+two.
 
 Texts are scored in blocks of some megabytes. A block asks for each of its
 distinct n-grams once. The n-grams are dealt by digest over many parts; a part
