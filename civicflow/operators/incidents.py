@@ -213,7 +213,7 @@ def with_distance(fixes: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- bunching
 
 
-def _cell_degrees(max_m: float, lat_box: tuple[float, float]) -> tuple[float, float]:
+def cell_degrees(max_m: float, lat_box: tuple[float, float]) -> tuple[float, float]:
     """Grid cell size in degrees, at least ``max_m`` wide everywhere in the
     latitude box (10% margin), so any pair within ``max_m`` lies in the same
     or an adjacent cell."""
@@ -250,7 +250,7 @@ def bunching_pairs(
     Total join input stays linear in the number of fixes.
     """
     v = valid_fixes(fixes).select("seq", "route_id", "bus_id", "lat", "lon", "arrived_at")
-    cell_lat, cell_lon = _cell_degrees(max_m, lat_box)
+    cell_lat, cell_lon = cell_degrees(max_m, lat_box)
     us = F.unix_micros(F.col("arrived_at"))
     stats = v.groupBy("route_id").agg(
         F.min(us).alias("lo"),
