@@ -222,6 +222,16 @@ def cell_degrees(max_m: float, lat_box: tuple[float, float]) -> tuple[float, flo
     return 1.1 * max_m / m_per_deg, 1.1 * max_m / (m_per_deg * worst_cos)
 
 
+def cell(degrees: Column, reach: float) -> Column:
+    """The grid cell of a coordinate, four times as wide as ``reach`` degrees."""
+    return F.floor(degrees / F.lit(4 * reach)).cast("int")
+
+
+def cells_within(degrees: Column, reach: float) -> Column:
+    """Every cell with a place at most ``reach`` away: one, or two near an edge."""
+    return F.sequence(cell(degrees - reach, reach), cell(degrees + reach, reach))
+
+
 def _before(a_ts: Column, a_seq: Column, b_ts: Column, b_seq: Column) -> Column:
     return (a_ts < b_ts) | ((a_ts == b_ts) & (a_seq < b_seq))
 
@@ -244,13 +254,14 @@ def bunching_pairs(
     - buckets are sized per route to hold about ``fixes_per_bus_bucket`` fixes
       per bus, and each g is repeated over the buckets its interval spans
       (a bus that stops reporting spans the rest of the route's buckets);
-    - cells are at least ``max_m`` wide, and g is repeated into the 3 x 3
-      block around its cell, so every pair within range meets.
+    - cells are four times as wide as ``max_m``, and g is repeated into every
+      cell within that distance of it (2.25 on average), so every pair within
+      range meets.
 
     Total join input stays linear in the number of fixes.
     """
     v = valid_fixes(fixes).select("seq", "route_id", "bus_id", "lat", "lon", "arrived_at")
-    cell_lat, cell_lon = cell_degrees(max_m, lat_box)
+    reach_lat, reach_lon = cell_degrees(max_m, lat_box)
     us = F.unix_micros(F.col("arrived_at"))
     stats = v.groupBy("route_id").agg(
         F.min(us).alias("lo"),
@@ -266,9 +277,6 @@ def bunching_pairs(
         span = (F.col("hi") - F.col("lo") + F.lit(1)).cast("double")
         return F.floor((u - F.col("lo")).cast("double") * F.col("nb") / span).cast("long")
 
-    cy = F.floor(F.col("lat") / F.lit(cell_lat)).cast("long")
-    cx = F.floor(F.col("lon") / F.lit(cell_lon)).cast("long")
-
     nxt = neighbour_in_order(v, ["route_id", "bus_id"], ["arrived_at", "seq"], "next").join(
         stats, "route_id"
     )
@@ -276,7 +284,6 @@ def bunching_pairs(
     b1 = F.when(F.col("next_arrived_at").isNull(), F.col("nb") - 1).otherwise(
         bucket(F.unix_micros(F.col("next_arrived_at")))
     )
-    block = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
     held = (
         nxt.select(
             "route_id",
@@ -288,20 +295,13 @@ def bunching_pairs(
             F.col("next_arrived_at").alias("n_at"),
             F.col("next_seq").alias("n_seq"),
             F.explode(F.sequence(b0, b1)).alias("bucket"),
-            cy.alias("g_cy"),
-            cx.alias("g_cx"),
-        )
-        .select("*", F.explode(block).alias("d"))
-        .select(
-            "*",
-            (F.col("g_cy") + F.col("d.dy")).alias("cy"),
-            (F.col("g_cx") + F.col("d.dx")).alias("cx"),
         )
-        .drop("d", "g_cy", "g_cx")
+        .select("*", F.explode(cells_within(F.col("g_lat"), reach_lat)).alias("cy"))
+        .select("*", F.explode(cells_within(F.col("g_lon"), reach_lon)).alias("cx"))
     )
     probe = v.join(stats, "route_id").select(
         "seq", "route_id", "bus_id", "lat", "lon", "arrived_at",
-        bucket(us).alias("bucket"), cy.alias("cy"), cx.alias("cx"),
+        bucket(us).alias("bucket"), cell(F.col("lat"), reach_lat).alias("cy"), cell(F.col("lon"), reach_lon).alias("cx"),
     )
     current = _before(F.col("g_at"), F.col("g_seq"), F.col("arrived_at"), F.col("seq")) & (
         F.col("n_at").isNull()
