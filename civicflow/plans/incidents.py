@@ -298,15 +298,16 @@ def incidents_from_messages(msgs: DataFrame, *beside: str) -> DataFrame:
     """Incident rows from incident-feed messages (key, JSON value), with the
     columns ``beside`` the message as they are."""
     fields = "incident_type STRING, entity_id STRING, zone STRING, description STRING, source_seq BIGINT, detected_at STRING"
-    rec = F.from_json("value", fields)
-    return msgs.select(
-        rec["incident_type"].alias("incident_type"),
-        rec["entity_id"].alias("entity_id"),
-        rec["zone"].alias("zone"),
-        rec["description"].alias("description"),
-        rec["source_seq"].alias("source_seq"),
-        F.get_json_object("value", "$.payload").alias("payload"),
-        rec["detected_at"].try_cast("timestamp").alias("detected_at"),
+    # Parsed in a step of its own; otherwise each field would parse the message anew.
+    parsed = msgs.select(F.from_json("value", fields).alias("rec"), F.get_json_object("value", "$.payload").alias("payload"), *beside)
+    return parsed.select(
+        "rec.incident_type",
+        "rec.entity_id",
+        "rec.zone",
+        "rec.description",
+        "rec.source_seq",
+        "payload",
+        F.col("rec.detected_at").try_cast("timestamp").alias("detected_at"),
         *beside,
     )
 

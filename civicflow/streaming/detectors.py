@@ -201,7 +201,9 @@ def _bunching_fold(max_m: float):
 def bunching_stream(fixes: DataFrame, max_m: float = I.BUNCHING_MAX_M) -> DataFrame:
     """Bunching incidents on a fix stream (append output). Positions are kept
     per route in state and never expire, as in the batch detector. A fix is only
-    compared with buses in the grid cells around it, however many the route has."""
+    compared with buses in the grid cells around it, however many the route has.
+    A busy route's candidates leave the task that holds its positions, so that
+    their incidents are written, and later read, in even parts."""
     v = I.valid_fixes(fixes).select(
         "seq", "route_id", "bus_id", "lat", "lon",
         F.unix_micros("arrived_at").alias("arrived_at"),
@@ -212,7 +214,7 @@ def bunching_stream(fixes: DataFrame, max_m: float = I.BUNCHING_MAX_M) -> DataFr
         stateStructType=_POSITIONS_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    ).repartition("seq")
     dist = haversine_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
     pairs = cand.select(
         "seq", "route_id", "bus_id", "other_bus_id",
