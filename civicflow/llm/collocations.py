@@ -39,7 +39,8 @@ _INSIDE[[0x20, 0x09]] = False
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _BUCKET_BYTES = 8 << 20  # text whose grams one group counts
-_GATHERED = 4_000_000  # words whose grams a task adds up before it passes them on
+_GATHERED = 1_000_000  # grams that a task adds up before it passes them on
+_SENT = 1 << 16  # edges handed to Spark at a time
 
 
 def _linked_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,8 +101,8 @@ def _frequent_grams(docs: DataFrame, least: int, shorter: Sequence[np.ndarray])
             found.append(_digests(words, lang, len(shorter) + 2)[_reaches(words, lang, linked, shorter)[-1]])
             size += len(found[-1])
             if size > _GATHERED:
-                yield packed(found)
-                found, size = [], 0
+                batch, found, size = packed(found), [], 0
+                yield batch
         if size:
             yield packed(found)
 
@@ -133,8 +134,9 @@ def _edges(docs: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
 
-        def batch() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in added(parts)], ["lang_id", *_WORDS, "n"])
+        def sent(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for at in range(0, rows.shape[1], _SENT):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _SENT].view(np.int64)) for c in rows], ["lang_id", *_WORDS, "n"])
 
         for block in blocks(batches):
             words, lang, linked, *_ = _linked_words(block)
@@ -145,11 +147,11 @@ def _edges(docs: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
                 rows.append(np.where(reaches, np.append(words[i:], np.zeros(i, np.uint64))[: len(words)], np.uint64(0)))
             parts.append(added([np.stack([*rows, np.ones(len(words), np.uint64)])]))
             size += parts[-1].shape[1]
-            if size > _GATHERED // 2:
-                yield batch()
-                parts, size = [], 0
+            if size > _GATHERED:
+                rows, parts, size = added(parts), [], 0
+                yield from sent(rows)
         if parts:
-            yield batch()
+            yield from sent(added(parts))
 
     key = ["lang_id", *_WORDS]
     found = docs.mapInArrow(edges, ", ".join(f"{c} bigint" for c in [*key, "n"]))

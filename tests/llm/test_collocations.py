@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from civicflow.llm.collocations import collocations
+import numpy as np
+import pyarrow as pa
+
+from civicflow.llm.collocations import _edges, collocations
 
 
 def expected(rows, least, covered, top):
@@ -51,3 +54,22 @@ def test_phrases_equal_plain_counts(spark):
 
 def test_no_phrases_in_an_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_edges_leave_a_task_in_small_batches(spark):
+    class Docs:
+        """Keeps the function that Spark would run in its tasks."""
+
+        def mapInArrow(self, work, schema):
+            self.work = work
+            return self
+
+        groupBy = agg = lambda self, *_: self
+
+    n = 200_000
+    every = np.full(8, 255, np.uint8)  # a bitmap that holds all grams
+    text = " ".join(f"w{i}" for i in range(n))
+    batch = pa.record_batch({"lang_id": pa.array([1], pa.int64()), "text": [text]})
+    sent = list(_edges(Docs(), [every, every]).work(iter([batch])))
+    assert sum(b.num_rows for b in sent) == n
+    assert max(b.num_rows for b in sent) <= 1 << 16
