@@ -24,10 +24,8 @@ def held_out(doc_id: str, folds: int, out: int) -> Column:
     return F.coalesce(fold(doc_id, folds) == out, F.lit(False))
 
 
-def training_sample(
-    docs: DataFrame, labels: DataFrame, label: str, folds: int, out: int, max_rows: int, max_chars: int
-) -> tuple[list[str], np.ndarray]:
-    """Texts and 0/1 labels of at most ``max_rows`` labelled documents outside
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, out: int, max_rows: int, max_chars: int) -> DataFrame:
+    """``text`` and 0/1 ``label`` of at most ``max_rows`` labelled documents outside
     fold ``out``, chosen by a hash of the id. Texts over ``max_chars``
     characters, empty texts and null labels teach nothing. An id that is
     labelled twice counts as 1 if either label is."""
@@ -38,15 +36,22 @@ def training_sample(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    rows = (
+    return (
         docs.select("doc_id", "text")
         .where((F.length("text") > 0) & (F.length("text") <= max_chars))
         .join(F.broadcast(chosen), "doc_id")  # max_rows ids at most
         .orderBy(F.xxhash64("doc_id"), "doc_id", "text")
         .limit(max_rows)
-        .toPandas()
+        .select("text", F.col("_label").alias("label"))
     )
-    return list(rows["text"]), rows["_label"].to_numpy(np.int64)
+
+
+def training_sample(
+    docs: DataFrame, labels: DataFrame, label: str, folds: int, out: int, max_rows: int, max_chars: int
+) -> tuple[list[str], np.ndarray]:
+    """Texts and labels of the :func:`training_rows`."""
+    rows = training_rows(docs, labels, label, folds, out, max_rows, max_chars).toPandas()
+    return list(rows["text"]), rows["label"].to_numpy(np.int64)
 
 
 def with_scores(docs: DataFrame, scorer: Callable[[], Callable[[pa.Array], np.ndarray]], text: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ before it. A few shared characters then already show in the length.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm.labelled import held_out, training_sample, with_scores
+from civicflow.llm.labelled import held_out, training_rows, with_scores
 from civicflow.llm.words import ALPHANUMERIC, LOWER, mix, span_hashes, text_bytes, word_spans
 from civicflow.sources.tables import read_table
 
@@ -254,8 +254,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model fitted on at most ``MAX_TRAINING_ROWS`` labelled documents of
-    at most ``MAX_TRAINING_CHARS`` characters, outside the held-out fold."""
-    return fit(*training_sample(docs, labels, "toxic", 3, 1, MAX_TRAINING_ROWS, MAX_TRAINING_CHARS))
+    at most ``MAX_TRAINING_CHARS`` characters, outside the held-out fold. A task
+    fits it, so that only the model comes to the driver, not the texts."""
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, marks = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            marks += batch.column("label").to_pylist()
+        model = fit(texts, np.array(marks, np.int64))
+        yield pa.RecordBatch.from_pylist([{"toxic": model.toxic, "ordinary": model.ordinary, "weights": model.weights.tolist()}])
+
+    rows = training_rows(docs, labels, "toxic", 3, 1, MAX_TRAINING_ROWS, MAX_TRAINING_CHARS)
+    row = rows.coalesce(1).mapInArrow(fitted, "toxic binary, ordinary binary, weights array<double>").first()
+    if row is None:  # no task runs over an empty sample
+        return fit([], np.zeros(0, np.int64))
+    return ToxicityModel(bytes(row.toxic), bytes(row.ordinary), np.array(row.weights))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
