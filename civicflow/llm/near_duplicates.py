@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.bitmaps import BITS, bitmap, holds, let_through
 from civicflow.llm.schemas import extended
+from civicflow.llm.stages import write_in_small_batches
 from civicflow.llm.words import NON_SPACE, blocks, grams, hashed_words, lists, mix, sequence_hashes
 from civicflow.operators.components import component_labels
 from civicflow.session import new_run_dir
@@ -101,7 +102,7 @@ def _gram_spread(docs: DataFrame, k: int) -> _Spread:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
-        for block in blocks(batches):
+        for block in blocks(batches, size=_SET_BYTES):
             grams_, owner = _gram_sets(block.column("text"), k)
             found.append(grams_[np.unique(grams_ + mix(owner.astype(np.uint64)), return_index=True)[1]])
             size += len(found[-1])
@@ -125,7 +126,8 @@ def _gram_spread(docs: DataFrame, k: int) -> _Spread:
 
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "gram-spread")
     counted = docs.select("text").mapInArrow(count, "part bigint, grams array<int>, n array<int>")
-    counted.groupBy("part").applyInArrow(several, "gram bigint, level int").write.parquet(folder)
+    levels = counted.groupBy("part").applyInArrow(several, "gram bigint, level int")
+    write_in_small_batches(levels, folder)
     known = spark.read.parquet(folder)
     of = lambda i: bitmap(known.where(F.col("level") > i), "gram", BITS if i == 0 else BITS >> 3)
     return _Spread(ranges + 32, [of(i) for i in range(len(_LEVELS))])
@@ -151,7 +153,7 @@ def _describe(docs: DataFrame, k: int, percent: int, spread: _Spread) -> DataFra
     but are in no other document) and ``classes`` (counts of all by class)."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=_SET_BYTES):
             keys, first = _ordered_sets(block.column("text"), k, spread)
             n = np.diff(first)
             # A similar set shares at least percent % of this one, so one of these.
@@ -241,7 +243,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = 5, percent: int = 80, id_col
     folder = new_run_dir(spark, "near-duplicates")
 
     def cut(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        write_in_small_batches(df, f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(

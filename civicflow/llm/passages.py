@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.schemas import extended, unused
+from civicflow.llm.stages import write_in_small_batches
 from civicflow.llm.words import ALPHANUMERIC, NON_SPACE, blocks, lists, sequence_hashes, span_hashes, text_bytes, word_spans
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
@@ -33,6 +34,8 @@ MIN_WORDS = 25
 # joined by broadcast. There can't be more such digests than this.
 _HOT_SHARE = 2000
 
+_UNIT_BYTES = 1 << 19  # text whose units a task finds at once
+
 _LINE_END = 0x0A
 _PUNCTUATION = NON_SPACE & ~ALPHANUMERIC
 _SENTENCE_ENDS = np.zeros(256, bool)
@@ -58,7 +61,7 @@ def _units(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 def _unit_digests(docs: DataFrame) -> DataFrame:
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", _UNIT_BYTES):
             _, words, found, first, _ = _units(block.column("text"))
             # A unit without words is never repeated text.
             has_words = words > 0
@@ -112,13 +115,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     keyed = docs.select(F.col(id_column).alias("doc_id"), row.alias("row"), F.col(text).alias("text"))
     units = _unit_digests(keyed.where(F.length("text") > 0))
     folder = new_run_dir(docs.sparkSession, "passages")
-    (
+    repeats = (
         units.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
         .where("n > 1")
         .select("digest", "n", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place"))
-        .write.parquet(folder)
     )
+    write_in_small_batches(repeats, folder)
     firsts = docs.sparkSession.read.parquet(folder)
     places = firsts.agg(F.sum("n")).first()[0] or 0
     hot = F.col("n") > places / _HOT_SHARE
@@ -135,7 +138,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, _UNIT_BYTES):
             starts, words, _, first, bounds = _units(block.column(text))
             texts, removed = block.column(text).to_pylist(), []
             for i, places in enumerate(block.column(own_places).to_pylist()):

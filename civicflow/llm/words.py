@@ -38,10 +38,11 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: int, n: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES), base, np.uint64)
+        kept = n <= 2 * BLOCK_BYTES
+        table = np.full(1 << max(0, n - 1).bit_length() if kept else n, base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if n <= 2 * BLOCK_BYTES:
+        if kept:
             _powers[base] = table
     return table[:n]
 
