@@ -1,7 +1,7 @@
 """Connected components of many small graphs at once, with DataFrame joins.
 
-The edge set is rewritten by alternating two local steps until it stops
-changing (the large-star and small-star operations of Kiveris et al.,
+The edge set is rewritten by alternating two local steps until each
+component is a star (the large-star and small-star operations of Kiveris et al.,
 "Connected Components in MapReduce and Beyond", 2014):
 
 - large-star: every node links each larger neighbour straight to the
@@ -9,10 +9,10 @@ changing (the large-star and small-star operations of Kiveris et al.,
 - small-star: every node links itself and its smaller neighbours to the
   smallest of them.
 
-Both keep each component connected and never join two components, and at the
-fixed point every component is a star around its smallest node, reached in
-O(log^2 n) rounds (usually a few). A node's component is then the smaller of
-itself and its neighbours.
+Both keep each component connected and never join two components, and in the
+end every component is a star around its smallest node, reached in
+O(log^2 n) rounds (usually a few; none if all are stars already). A node's
+component is then the smaller of itself and its neighbours.
 
 All work is joins and aggregations keyed by (graph, node): no graph, however
 large, is gathered into one task. Each round's edges are written below the
@@ -57,7 +57,6 @@ def _large_star(edges: DataFrame, g: list[str]) -> DataFrame:
         both.join(low, [*g, "x"])
         .where(F.col("y") > F.col("x"))
         .select(*g, F.col("y").alias("u"), F.col("m").alias("v"))
-        .distinct()
     )
 
 
@@ -73,29 +72,31 @@ def _small_star(edges: DataFrame, g: list[str]) -> DataFrame:
     return leaves.unionByName(centre).where(F.col("u") != F.col("v")).distinct()
 
 
+def _all_stars(edges: DataFrame, g: list[str]) -> bool:
+    """Whether every component is a star around its smallest node. Of distinct
+    edges from ``u`` down to ``v``, each node then begins one, or only ends some."""
+    ends = edges.select(*g, F.col("u").alias("x"), F.lit(1).alias("begins"), F.lit(0).alias("ends")).unionByName(
+        edges.select(*g, F.col("v").alias("x"), F.lit(0).alias("begins"), F.lit(1).alias("ends"))
+    )
+    found = ends.groupBy(*g, "x").agg(F.sum("begins").alias("begins"), F.max("ends").alias("ends"))
+    return found.where(F.col("begins") + F.col("ends") > 1).isEmpty()
+
+
 def component_labels(edges: DataFrame, graph: Sequence[str], a: str = "a", b: str = "b") -> DataFrame:
     """One row per node of each graph: ``graph`` columns, ``node`` and
     ``label`` (the smallest node id of its component). ``edges`` holds
-    undirected edges ``(a, b)`` within the graph; null ends and self-loops
-    are ignored."""
+    undirected edges ``(a, b)`` within the graph; those with a null end or
+    graph column and self-loops are ignored."""
     g = list(graph)
     rounds = _Rounds(edges.sparkSession)
     current = rounds.cut(
-        edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-        .select(*g, F.least(a, b).alias("u"), F.greatest(a, b).alias("v"))
+        edges.dropna(subset=[*g, a, b])
+        .where(F.col(a) != F.col(b))
+        .select(*g, F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
         .distinct()
     )
-    while True:
-        nxt = rounds.cut(_small_star(_large_star(current, g), g))
-        key = [*g, "u", "v"]
-        # Both sides are distinct edge sets: equal sizes and nothing new
-        # means nothing changed.
-        unchanged = nxt.count() == current.count() and nxt.join(
-            current, key, "left_anti"
-        ).isEmpty()
-        current = nxt
-        if unchanged:
-            break
+    while not _all_stars(current, g):
+        current = rounds.cut(_small_star(_large_star(current, g), g))
     both = current.select(*g, F.col("u").alias("node"), F.col("v").alias("nb")).unionByName(
         current.select(*g, F.col("v").alias("node"), F.col("u").alias("nb"))
     )

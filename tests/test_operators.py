@@ -356,3 +356,13 @@ def test_components_of_long_chains_and_stars(spark):
         want.update({(g, n): (root, sizes[root]) for n, root in comp.items()})
     assert got == want
     assert got[("g1", "n119")] == ("n000", 120)
+
+
+def test_components_that_are_stars_need_no_round(spark, monkeypatch):
+    from civicflow.operators import components as C
+
+    monkeypatch.setattr(C, "_large_star", None)
+    edges = [("g", "b", "a"), ("g", "a", "c"), ("g", "x", "y"), ("h", "b", "c"), (None, "a", "b")]
+    df = spark.createDataFrame(edges, "g string, a string, b string")
+    got = {(r.g, r.node, r.label) for r in C.component_labels(df, ["g"]).collect()}
+    assert got == {("g", "a", "a"), ("g", "b", "a"), ("g", "c", "a"), ("g", "x", "x"), ("g", "y", "x"), ("h", "b", "b"), ("h", "c", "b")}
