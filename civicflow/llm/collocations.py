@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.bitmaps import bitmap, holds
+from civicflow.llm.stages import write_in_small_batches
 from civicflow.llm.words import blocks, grams, lists, mix, span_hashes, text_bytes, word_spans
 from civicflow.session import new_run_dir
 from civicflow.sources.tables import read_table
@@ -38,9 +39,10 @@ _INSIDE = ~_BREAKS
 _INSIDE[[0x20, 0x09]] = False
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-_BUCKET_BYTES = 8 << 20  # text whose grams one group counts
+_BUCKET_BYTES = 2 << 20  # text whose grams one group counts
 _GATHERED = 1_000_000  # grams that a task adds up before it passes them on
 _SENT = 1 << 16  # edges handed to Spark at a time
+_TEXT_BYTES = 1 << 19  # text whose words a task finds at once
 
 
 def _linked_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +98,7 @@ def _frequent_grams(docs: DataFrame, least: int, shorter: Sequence[np.ndarray])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
-        for block in blocks(batches):
+        for block in blocks(batches, size=_TEXT_BYTES):
             words, lang, linked, *_ = _linked_words(block)
             found.append(_digests(words, lang, len(shorter) + 2)[_reaches(words, lang, linked, shorter)[-1]])
             size += len(found[-1])
@@ -123,13 +125,17 @@ def _edges(docs: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
     ended) and ``n``."""
 
     def added(parts: list[np.ndarray]) -> np.ndarray:
-        rows = np.concatenate(parts, axis=1)
-        digest = np.zeros(rows.shape[1], np.uint64)
-        for column in rows[:-1]:
-            digest = mix(digest + column)
+        column = lambda i: np.concatenate([p[i] for p in parts])  # one at a time, as all of them are large
+        digest = np.zeros(sum(p.shape[1] for p in parts), np.uint64)
+        for i in range(LONGEST + 1):
+            digest = mix(digest + column(i))
         order = np.argsort(digest)
         first = np.flatnonzero(np.diff(digest[order], prepend=~digest[order[:1]]))
-        return np.concatenate([rows[:-1, order[first]], np.add.reduceat(rows[-1, order], first)[None]])
+        out = np.empty((LONGEST + 2, len(first)), np.uint64)
+        for i in range(LONGEST + 1):
+            out[i] = column(i)[order[first]]
+        out[-1] = np.add.reduceat(column(-1)[order], first)
+        return out
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -138,7 +144,7 @@ def _edges(docs: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
             for at in range(0, rows.shape[1], _SENT):
                 yield pa.RecordBatch.from_arrays([pa.array(c[at : at + _SENT].view(np.int64)) for c in rows], ["lang_id", *_WORDS, "n"])
 
-        for block in blocks(batches):
+        for block in blocks(batches, size=_TEXT_BYTES):
             words, lang, linked, *_ = _linked_words(block)
             if not len(words):
                 continue
@@ -168,7 +174,7 @@ def _spellings(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = np.zeros(0, np.uint64)
-        for block in blocks(batches):
+        for block in blocks(batches, size=_TEXT_BYTES):
             words, _, _, data, starts, ends = _linked_words(block)
             ids, at = np.unique(words, return_index=True)
             new = holds(wanted, ids) & ~np.isin(ids, told)
@@ -204,15 +210,15 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     folder = new_run_dir(spark, "collocations")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        write_in_small_batches(df, f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     lang = F.coalesce(F.col(lang).cast("string"), F.lit("und"))
     docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_id"), F.col(text).alias("text"))
     texts = docs.select("lang_id", "text")
     frequent: list[np.ndarray] = []
-    for _ in range(2, LONGEST):
-        frequent.append(bitmap(_frequent_grams(texts, least, frequent), "gram"))
+    for size in range(2, LONGEST):
+        frequent.append(bitmap(stored(_frequent_grams(texts, least, frequent), f"grams-{size}"), "gram"))
     edges = stored(_edges(texts, frequent), "edges")
 
     def flow(size: int) -> DataFrame:
@@ -263,7 +269,7 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     best = stored(scored.withColumn("place", F.rank().over(by_score)).where(F.col("place") <= top).drop("place"), "best")
     used = best.select("lang_id", "phrase", F.posexplode(F.array(*map(word, range(LONGEST)))).alias("at", "id")).where("id != 0")
     spelled = (
-        used.join(_spellings(texts, bitmap(used, "id", 1 << 24)), "id")
+        used.join(stored(_spellings(texts, bitmap(used, "id", 1 << 24)), "spellings"), "id")
         .groupBy("lang_id", "phrase")
         .agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))  # four at most
         .select("lang_id", F.col("phrase").alias("key"), F.array_join("words.word", " ").alias("phrase"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -56,20 +57,38 @@ def test_no_phrases_in_an_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
-def test_edges_leave_a_task_in_small_batches(spark):
-    class Docs:
-        """Keeps the function that Spark would run in its tasks."""
+class Docs:
+    """Keeps the function that Spark would run in its tasks."""
+
+    def mapInArrow(self, work, schema):
+        self.work = work
+        return self
+
+    groupBy = agg = lambda self, *_: self
+
 
-        def mapInArrow(self, work, schema):
-            self.work = work
-            return self
+every = np.full(8, 255, np.uint8)  # a bitmap that holds all grams
 
-        groupBy = agg = lambda self, *_: self
 
+def test_edges_leave_a_task_in_small_batches(spark):
     n = 200_000
-    every = np.full(8, 255, np.uint8)  # a bitmap that holds all grams
     text = " ".join(f"w{i}" for i in range(n))
     batch = pa.record_batch({"lang_id": pa.array([1], pa.int64()), "text": [text]})
     sent = list(_edges(Docs(), [every, every]).work(iter([batch])))
     assert sum(b.num_rows for b in sent) == n
     assert max(b.num_rows for b in sent) <= 1 << 16
+
+
+def test_edges_are_added_up_in_little_memory(spark):
+    rows, size = 1200, 1000
+    texts = [" ".join(f"w{i}" for i in range(at * size, (at + 1) * size)) for at in range(rows)]
+    batch = pa.record_batch({"lang_id": pa.array([1] * rows, pa.int64()), "text": texts})
+    work = _edges(Docs(), [every, every]).work
+    tracemalloc.start()
+    try:
+        sent = sum(b.num_rows for b in work(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent == rows * size
+    assert peak < 175 << 20
