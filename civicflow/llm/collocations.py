@@ -40,7 +40,7 @@ _INSIDE[[0x20, 0x09]] = False
 
 _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _BUCKET_BYTES = 2 << 20  # text whose grams one group counts
-_GATHERED = 1_000_000  # grams that a task adds up before it passes them on
+_GATHERED = 400_000  # grams that a task adds up before it passes them on
 _SENT = 1 << 16  # edges handed to Spark at a time
 _TEXT_BYTES = 1 << 19  # text whose words a task finds at once
 

@@ -91,4 +91,4 @@ def test_edges_are_added_up_in_little_memory(spark):
     finally:
         tracemalloc.stop()
     assert sent == rows * size
-    assert peak < 175 << 20
+    assert peak < 125 << 20
